@@ -16,7 +16,7 @@ from shoplens.config import DEFAULT_FEATURES, FeatureConfig
 from shoplens.operators.filters import since
 from shoplens.operators.ranking import key_page, smallest_keys
 from shoplens.plans import interactions, products, users
-from shoplens.schema import INTERACTION_KEY, PRODUCT_KEY
+from shoplens.schema import INTERACTION_KEY, PRODUCT_KEY, USER_KEY
 from shoplens.session import ensure_utc, run_folder
 from shoplens.sources.store import VersionedStore, run_timestamp
 from shoplens.sources.tables import read_events
@@ -184,6 +184,12 @@ def write_feature_table(spark: SparkSession, df: DataFrame, name: str, keys: tup
     return store.read()
 
 
+def write_user_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the nested user table, write it keyed by user_id, read it back."""
+    now = run_timestamp()
+    return write_feature_table(spark, build_user_features(spark, folder, now), "user_features", USER_KEY)
+
+
 def write_product_features(spark: SparkSession, folder: str) -> DataFrame:
     """Build the product table, write it keyed by product_id, read it back."""
     now = run_timestamp()
