@@ -8,7 +8,7 @@ of values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.time import event_day
@@ -21,24 +21,47 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 
 
+# Below this many estimated distinct values a group is counted exactly: a
+# one-register collision in a tiny group would exceed the 5% bound, and an
+# exact count of a small group is cheap. Larger groups keep the sketch.
+EXACT_BELOW = 2_000
+
+
+def approx_distinct_per_key(events: DataFrame, key: Column, value: str, key_name: str) -> DataFrame:
+    """Exact rows and bounded-error distinct ``value`` count per key.
+
+    One pass computes row counts and a HyperLogLog++ sketch per key. Keys
+    whose estimate is below ``EXACT_BELOW`` are recounted exactly from their
+    (key, value) pairs, a semi join that by construction never includes a hot
+    key's many values. The estimate is clamped to [1, rows], where the true
+    count must lie.
+    """
+    keyed = events.withColumn(key_name, key)
+    sketched = keyed.groupBy(key_name).agg(
+        F.count(F.lit(1)).alias("events"), F.approx_count_distinct(value, rsd=DISTINCT_RSD).alias("_est")
+    )
+    small = sketched.filter(F.col("_est") < EXACT_BELOW).select(key_name)
+    exact = (
+        keyed.join(small, key_name, "left_semi")
+        .select(key_name, value)
+        .distinct()
+        .groupBy(key_name)
+        .agg(F.count(value).alias("_exact"))
+    )
+    clamped = F.greatest(F.lit(1), F.least("_est", "events"))
+    return sketched.join(exact, key_name, "left").select(
+        key_name, "events", F.coalesce(F.col("_exact"), clamped).cast("bigint").alias("approx_users")
+    )
+
+
 def approx_daily_unique_users(events: DataFrame) -> DataFrame:
     """Per day: exact event count and approximate distinct users."""
-    per_day = events.groupBy(event_day(F.col("event_time")).alias("day")).agg(
-        F.count(F.lit(1)).alias("events"), F.approx_count_distinct("user_id", rsd=DISTINCT_RSD).alias("_est")
-    )
-    return per_day.select(
-        "day", "events", F.greatest(F.lit(1), F.least("_est", "events")).cast("bigint").alias("approx_users")
-    ).orderBy("day")
+    return approx_distinct_per_key(events, event_day(F.col("event_time")), "user_id", "day").orderBy("day")
 
 
 def approx_users_per_product(events: DataFrame) -> DataFrame:
     """Per product: exact event count and approximate distinct users."""
-    per_product = events.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("events"), F.approx_count_distinct("user_id", rsd=DISTINCT_RSD).alias("_est")
-    )
-    return per_product.select(
-        "product_id", "events", F.greatest(F.lit(1), F.least("_est", "events")).cast("bigint").alias("approx_users")
-    )
+    return approx_distinct_per_key(events, F.col("product_id"), "user_id", "product_id")
 
 
 def approx_product_median_price(events: DataFrame) -> DataFrame:
