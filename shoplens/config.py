@@ -115,18 +115,22 @@ class ModelConfig:
     The forest defaults follow the original analysis (100 trees, seed 42,
     balanced class weights, a 75/25 hash split). ``max_depth`` and
     ``max_bins`` are explicit because Spark's forest bins features and bounds
-    depth.
+    depth. A larger ``max_memory_mb`` lets each pass over the data split more
+    nodes at once; ``cache_node_ids`` keeps each row's node per tree (and
+    checkpoints it periodically) instead of re-walking the trees every pass.
     """
 
     label_days: int = 7
     seed: int = 42
     test_fraction: float = 0.25
     num_trees: int = 100
-    max_depth: int = 12
+    max_depth: int = 10
     max_bins: int = 64
     feature_subset: str = "sqrt"
     top_k: int = 10
     seed_fraction: float = 0.1
+    max_memory_mb: int = 1024
+    cache_node_ids: bool = True
     features: tuple[str, ...] = field(default=MODEL_FEATURES)
 
 

@@ -75,6 +75,8 @@ def train_purchase_model(train: DataFrame, config: ModelConfig = DEFAULT_MODEL)
             maxBins=config.max_bins,
             featureSubsetStrategy=config.feature_subset,
             seed=config.seed,
+            maxMemoryInMB=config.max_memory_mb,
+            cacheNodeIds=config.cache_node_ids,
         )
         pipeline = Pipeline(stages=[assembler, forest]).fit(weighted)
     finally:

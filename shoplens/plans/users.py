@@ -175,16 +175,18 @@ def user_category_counts(events: DataFrame) -> DataFrame:
 
 
 def user_category_scores(events: DataFrame, weights: tuple[int, int, int] = DEFAULT_FEATURES.weights) -> DataFrame:
-    """Weighted engagement per (user_id, category_key), zero scores kept."""
+    """Weighted engagement per (user_id, category_key), zero scores kept.
+
+    category_key is one-to-one with category_id (a bigint's digits, or the
+    word 'unknown' for NULL), so the (user, category_id) counts need no
+    second grouping.
+    """
     counts = user_category_counts(events)
-    scored = counts.select(
+    return counts.select(
         "user_id",
         category_key(F.col("category_id")).alias("category_key"),
         interaction_score(F.col("view_count"), F.col("cart_count"), F.col("purchase_count"), weights).alias("score"),
     )
-    # A NULL category id and the id text can only collide if an id were the
-    # word 'unknown', which a bigint cannot be; the sum keeps keys unique.
-    return scored.groupBy("user_id", "category_key").agg(F.sum("score").alias("score"))
 
 
 def user_category_preferences(events: DataFrame, config: FeatureConfig = DEFAULT_FEATURES) -> DataFrame:
