@@ -75,12 +75,16 @@ class FeatureConfig:
 
     cutoff: events strictly before it are ignored by every feature builder.
     as_of: the reference instant recency is measured to (midnight).
+    recency_basis: "any_event" measures recency from the latest event of any
+    type (the original behaviour); "purchase" from the latest purchase, so a
+    user who never bought gets recency 999 and status "inactive".
     """
 
     cutoff: dt.datetime = dt.datetime(2019, 10, 1)
     as_of: dt.datetime = dt.datetime(2019, 11, 30)
     weights: tuple[int, int, int] = INTERACTION_WEIGHTS
     active_days: int = ACTIVE_DAYS
+    recency_basis: str = "any_event"
 
 
 @dataclass(frozen=True)

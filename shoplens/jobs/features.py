@@ -10,9 +10,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoplens.config import DEFAULT_FEATURES, FeatureConfig
+from shoplens.operators.cohort import restrict_to_cohort
 from shoplens.operators.filters import since
 from shoplens.operators.ranking import key_page, smallest_keys
 from shoplens.plans import interactions, products, users
@@ -87,7 +87,7 @@ def capped_user_activity(spark: SparkSession, folder: str, cap: int = USER_CAP)
     """
     events = feature_events(spark, folder)
     cohort = smallest_keys(events, "user_id", cap)
-    return users.user_activity(events.join(F.broadcast(cohort), "user_id", "left_semi"))
+    return users.user_activity(restrict_to_cohort(events, cohort, ["user_id"], max_cohort_rows=cap))
 
 
 # --- products --------------------------------------------------------------

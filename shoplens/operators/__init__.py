@@ -1,5 +1,6 @@
 """Relational building blocks: filters, rankings, windows, distributions."""
 
+from shoplens.operators.cohort import restrict_to_cohort, union_all
 from shoplens.operators.distributions import density_curve, histogram
 from shoplens.operators.filters import between_times, is_type, known, ntz, of_type, price_range, since
 from shoplens.operators.nested import flatten, flatten_columns
@@ -20,8 +21,10 @@ __all__ = [
     "ntz",
     "of_type",
     "price_range",
+    "restrict_to_cohort",
     "share_of_total",
     "since",
     "smallest_keys",
     "top_k",
+    "union_all",
 ]

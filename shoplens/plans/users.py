@@ -57,6 +57,7 @@ def user_product_activity(events: DataFrame, with_dayparts: bool = False) -> Dat
         _count_if(is_type(PURCHASE)).alias("purchase_count"),
         F.sum(F.when(is_type(PURCHASE), money(F.col("price")))).alias("spend"),
         F.max("event_time").alias("last_event_time"),
+        F.max(F.when(is_type(PURCHASE), F.col("event_time"))).alias("last_purchase_time"),
     ]
     if with_dayparts:
         part = daypart(event_hour(F.col("event_time")))
@@ -74,6 +75,7 @@ def _user_rollup(pairs: DataFrame, with_dayparts: bool) -> DataFrame:
         _count_if(F.col("purchase_count") > 0).alias("unique_products_purchased"),
         F.sum("spend").alias("spend"),
         F.max("last_event_time").alias("last_event_time"),
+        F.max("last_purchase_time").alias("last_purchase_time"),
     ]
     if with_dayparts:
         aggs += [F.sum(name).cast("bigint").alias(name) for name in DAYPART_COLUMNS]
@@ -106,20 +108,27 @@ def purchase_days(events: DataFrame) -> DataFrame:
     return days.distinct().groupBy("user_id").agg(F.count(F.lit(1)).alias("frequency"))
 
 
-def _rfm_columns(users: DataFrame, as_of: dt.datetime, active_days: int) -> DataFrame:
-    """Add recency, monetary and the RFM record to rolled-up users."""
-    recency = recency_days(F.col("last_event_time"), as_of)
+# Recency of a user whose basis time is unknown (no purchase, with the
+# purchase basis).
+UNKNOWN_RECENCY_DAYS = 999
+
+
+def _rfm_columns(users: DataFrame, config: FeatureConfig) -> DataFrame:
+    """Add recency, monetary, the RFM record and the status to rolled-up users."""
+    basis = "last_purchase_time" if config.recency_basis == "purchase" else "last_event_time"
+    last = F.col(basis)
     scored = users.withColumns(
         {
-            "recency": recency,
+            "recency": recency_days(last, config.as_of, UNKNOWN_RECENCY_DAYS),
             "frequency": F.coalesce(F.col("frequency"), F.lit(0)).cast("bigint"),
             "monetary": money_to_double(F.col("spend")),
         }
     )
+    status = F.when(last.isNull(), F.lit("inactive")).otherwise(activity_status(F.col("recency"), config.active_days))
     return scored.withColumns(
         {
             "rfm_score": rfm_score_struct(F.col("recency"), F.col("frequency"), F.col("monetary")),
-            "activity_status": activity_status(F.col("recency"), active_days),
+            "activity_status": status,
         }
     )
 
@@ -127,17 +136,19 @@ def _rfm_columns(users: DataFrame, as_of: dt.datetime, active_days: int) -> Data
 def user_rfm(events: DataFrame, config: FeatureConfig = DEFAULT_FEATURES) -> DataFrame:
     """Per-user recency, frequency, monetary, their scores, segment and status.
 
-    recency: floored days from the latest event of any type to ``as_of``;
+    recency: floored days from the latest event of any type (or the latest
+    purchase, with ``recency_basis="purchase"``) to ``as_of``;
     frequency: distinct purchase days; monetary: exact purchase spend.
     Columns: user_id, recency, frequency, monetary, r_score, f_score,
     m_score, combined, segment, activity_status.
     """
     base = events.groupBy("user_id").agg(
         F.max("event_time").alias("last_event_time"),
+        F.max(F.when(is_type(PURCHASE), F.col("event_time"))).alias("last_purchase_time"),
         F.sum(F.when(is_type(PURCHASE), money(F.col("price")))).alias("spend"),
     )
     users = base.join(purchase_days(events), "user_id", "left")
-    scored = _rfm_columns(users, config.as_of, config.active_days)
+    scored = _rfm_columns(users, config)
     return scored.select(
         "user_id",
         "recency",
@@ -248,7 +259,7 @@ def user_features(
     pairs = user_product_activity(events, with_dayparts=True)
     users = _with_rates(_user_rollup(pairs, with_dayparts=True))
     users = users.join(purchase_days(events), "user_id", "left")
-    users = _rfm_columns(users, config.as_of, config.active_days)
+    users = _rfm_columns(users, config)
     users = users.join(category_preference_maps(events, config), "user_id", "left")
     return nest_user_features(users, now)
 

@@ -146,3 +146,12 @@ def test_empty_input_gives_empty_tables(spark):
     assert products.product_features(empty, NOW).count() == 0
     assert interactions.interaction_counts(empty).count() == 0
     assert F is not None
+
+
+def test_purchase_recency_basis(recent):
+    from shoplens.config import FeatureConfig
+
+    got = by_key(users.user_rfm(recent, FeatureConfig(recency_basis="purchase")).collect())
+    assert (got[1].recency, got[1].activity_status) == (9, "active")
+    assert (got[3].recency, got[3].activity_status, got[3].r_score) == (999, "inactive", 1)
+    assert (got[4].recency, got[4].activity_status) == (999, "inactive")
