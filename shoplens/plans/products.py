@@ -1,10 +1,9 @@
 """Product feature plans and the reports drawn from the product build.
 
-A product's statistics come from one ``groupBy(product_id)``. Counts, the
-latest attributes (a ``max`` over a struct led by event_time) and the exact
-median (a value-to-count buffer) all combine map-side, so the hot product
-that holds a tenth of the log reaches its final task as a handful of partial
-rows. The distinct user count adds one (product, user) pre-aggregation.
+A product's statistics come from three aggregates on product_id (counts and
+latest attributes; the median from price frequencies; distinct users from
+(product, user) pairs), each combined map-side, so the hot product that holds
+a tenth of the log reaches its final tasks as a handful of partial rows.
 """
 
 from __future__ import annotations
@@ -44,19 +43,44 @@ def product_activity(events: DataFrame) -> DataFrame:
     """Per product: view, cart, purchase counts, distinct users, median price
     and the attributes of its latest event.
 
-    Ties at the latest time go to the greatest (category_id, category_code,
-    brand), NULL lowest and text by code point: struct ordering does exactly
-    that.
+    Three aggregates, each hash-partitioned on product_id, joined on it:
+
+    - counts and the latest attributes: ties at the latest time go to the
+      greatest (category_id, category_code, brand), NULL lowest and text by
+      code point, which is exactly struct ordering;
+    - the exact median from (product, price) frequencies, so the percentile
+      buffer holds one entry per distinct price and the hot product sends one
+      partial row per task and price;
+    - distinct users from (product, user) pairs.
+
+    Keeping the median apart from the distinct count matters: in one
+    aggregate Spark's distinct rewrite would keep a percentile buffer per
+    (product, user) pair.
     """
     latest = F.max(F.struct("event_time", "category_id", "category_code", "brand"))
-    return events.groupBy("product_id").agg(
+    counts = events.groupBy("product_id").agg(
         _count_if(is_type(VIEW)).alias("view_count"),
         _count_if(is_type(CART)).alias("cart_count"),
         _count_if(is_type(PURCHASE)).alias("purchase_count"),
-        F.count_distinct("user_id").alias("unique_users"),
-        F.median("price").alias("median_price"),
         latest.alias("latest"),
     )
+    price_counts = (
+        events.filter(F.col("price").isNotNull())
+        .groupBy("product_id", "price")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    medians = price_counts.groupBy("product_id").agg(
+        F.percentile("price", F.lit(0.5), F.col("_n")).alias("median_price")
+    )
+    users = (
+        events.select("product_id", "user_id")
+        .distinct()
+        .groupBy("product_id")
+        .agg(F.count("user_id").alias("unique_users"))
+    )
+    return counts.join(medians, "product_id", "left").join(users, "product_id", "left").withColumn(
+        "unique_users", F.coalesce(F.col("unique_users"), F.lit(0)).cast("bigint")
+    )
 
 
 def _with_rates(products: DataFrame) -> DataFrame:
