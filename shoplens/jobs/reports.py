@@ -33,6 +33,11 @@ def daily_purchase_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return reports.daily_purchase_funnel(events_of(spark, folder))
 
 
+def session_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions with a view, a cart and a purchase, and their shares."""
+    return reports.session_funnel(events_of(spark, folder))
+
+
 def daily_event_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Events per calendar day."""
     return reports.daily_event_volume(events_of(spark, folder))

@@ -109,6 +109,11 @@ def incremental_feature_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return store.read()
 
 
+def segment_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored users moved between RFM segments by a fresh build."""
+    return refresh.segment_transitions(stored_users(spark, folder), users.user_rfm(feature_events(spark, folder)))
+
+
 def feature_count_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Event totals against the user, product and interaction builds."""
     return refresh.feature_count_reconciliation(feature_events(spark, folder), run_timestamp())

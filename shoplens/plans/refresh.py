@@ -44,6 +44,25 @@ def incremental_user_refresh(
     return merge_by_key(store, build, USER_KEY, now)
 
 
+def segment_transitions(store: DataFrame, rfm: DataFrame) -> DataFrame:
+    """Users per (stored segment, freshly built segment).
+
+    from_segment is the stored RFM segment ('Unknown' when missing, 'New'
+    for a user the store does not hold); to_segment is the segment of a
+    fresh RFM build ('Absent' for a stored user without events in it). A full
+    outer join on user_id, then a count per pair.
+    """
+    stored = store.select(
+        "user_id", F.coalesce(F.col("rfm_metrics.rfm_score.segment"), F.lit("Unknown")).alias("_from")
+    )
+    fresh = rfm.select("user_id", F.col("segment").alias("_to"))
+    pairs = stored.join(fresh, "user_id", "full_outer").select(
+        F.coalesce(F.col("_from"), F.lit("New")).alias("from_segment"),
+        F.coalesce(F.col("_to"), F.lit("Absent")).alias("to_segment"),
+    )
+    return pairs.groupBy("from_segment", "to_segment").agg(F.count(F.lit(1)).alias("users"))
+
+
 def _stacked_totals(df: DataFrame, name: str) -> DataFrame:
     sums = df.agg(*[F.sum(f"{t}_count").cast("bigint").alias(t) for t in EVENT_TYPES])
     rows = ", ".join(f"'{t}', {t}" for t in EVENT_TYPES)

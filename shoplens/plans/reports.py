@@ -72,6 +72,26 @@ def cart_abandonment(events: DataFrame) -> DataFrame:
     )
 
 
+def session_funnel(events: DataFrame) -> DataFrame:
+    """Funnel over visits: sessions with a view, a cart and a purchase.
+
+    One row per stage (View, Cart, Purchase) with the number of distinct
+    non-NULL user_session values holding that event type, and that number
+    as a share of all sessions. Stages are independent, as in the user
+    funnel.
+    """
+    flags = user_stage_flags(events.filter(F.col("user_session").isNotNull()), ("user_session",))
+    totals = flags.agg(
+        F.count(F.lit(1)).alias("_all"),
+        *[F.coalesce(F.sum(f"did_{t}"), F.lit(0)).cast("bigint").alias(t) for _, t in STAGES],
+    )
+    rows = ", ".join(f"{i}, '{label}', {t}" for i, (label, t) in enumerate(STAGES))
+    stacked = totals.select("_all", F.expr(f"stack({len(STAGES)}, {rows}) as (ord, stage, sessions)"))
+    share = F.when(F.col("_all") > 0, F.col("sessions") / F.col("_all")).otherwise(F.lit(0.0))
+    return stacked.orderBy("ord").select("stage", F.col("sessions").cast("bigint").alias("sessions"),
+                                         share.alias("share"))
+
+
 def daily_purchase_funnel(events: DataFrame) -> DataFrame:
     """Per calendar day, distinct viewers, carters and purchasers that day."""
     flags = user_stage_flags(events.withColumn("day", event_day(F.col("event_time"))), ("day", "user_id"))
