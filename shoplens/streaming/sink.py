@@ -7,6 +7,10 @@ attempt folder and become visible only when a commit row for that batch id is
 logged; a replayed batch whose id is already committed is skipped, and an
 attempt cut short before its commit is never read. The current table is the
 latest committed row per key.
+
+``compact`` bounds what a reader scans: it writes the current table as a base
+tagged with the last committed batch id; readers then take the newest
+complete base plus only the changes committed after it.
 """
 
 from __future__ import annotations
@@ -46,6 +50,14 @@ class ChangelogTable:
     def commit_path(self) -> str:
         return f"{self.root}/_commits"
 
+    @property
+    def base_path(self) -> str:
+        return f"{self.root}/bases"
+
+    @property
+    def base_log(self) -> str:
+        return f"{self.root}/_bases"
+
     def _commits(self) -> DataFrame:
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_path)
@@ -72,19 +84,49 @@ class ChangelogTable:
         try:
             data = self.spark.read.parquet(self.data_path)
         except Exception:
-            return self.spark.createDataFrame([], self.schema.add("_batch", T.LongType()))
+            empty = T.StructType(list(self.schema.fields) + [T.StructField("_batch", T.LongType())])
+            return self.spark.createDataFrame([], empty)
         first = self._commits().groupBy("_batch").agg(F.min_by("_attempt", "committed_at").alias("_attempt"))
         return data.join(first, ["_batch", "_attempt"], "left_semi").drop("_attempt")
 
+    def _latest_base(self) -> tuple[int, str] | None:
+        try:
+            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.base_log)
+        except Exception:
+            return None
+        row = log.agg(F.max_by(F.struct("_batch", "_attempt"), "_batch").alias("b")).first()
+        return (row["b"]["_batch"], row["b"]["_attempt"]) if row and row["b"] else None
+
     def snapshot(self) -> DataFrame:
         """The current table: for each key, its row from the latest batch."""
         changes = self.committed_changes()
+        base = self._latest_base()
+        if base is not None:
+            batch, attempt = base
+            base_rows = self.spark.read.parquet(f"{self.base_path}/{attempt}").withColumn(
+                "_batch", F.lit(batch).cast("bigint"))
+            changes = base_rows.unionByName(changes.filter(F.col("_batch") > batch), allowMissingColumns=True)
         values = [f.name for f in self.schema.fields if f.name not in self.keys]
         latest = changes.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), "_batch").alias("_row")
         )
         return latest.select(*self.keys, *[F.col(f"_row.{v}").alias(v) for v in values])
 
+    def compact(self) -> int | None:
+        """Write the current table as a base at the last committed batch.
+
+        Returns that batch id (None when nothing is committed yet). Change
+        rows up to it are no longer read; they stay on disk.
+        """
+        last = self._commits().agg(F.max("_batch")).first()[0]
+        if last is None:
+            return None
+        attempt = uuid.uuid4().hex
+        self.snapshot().write.mode("errorifexists").parquet(f"{self.base_path}/{attempt}")
+        marker = self.spark.createDataFrame([(last, attempt, run_timestamp())], COMMIT_SCHEMA)
+        marker.coalesce(1).write.mode("append").parquet(self.base_log)
+        return last
+
 
 def run_available(stream: DataFrame, sink: ChangelogTable, checkpoint: str, output_mode: str = "update") -> None:
     """Process everything available now through ``sink``, then stop.

@@ -72,3 +72,14 @@ def test_stream_table_reads_single_file(spark, sf0001):
     path = os.path.join(sf0001, "shop_events.parquet")
     stream = stream_table(spark, path)
     assert stream.isStreaming
+
+
+def test_compaction_keeps_the_table(spark, scratch):
+    table = ChangelogTable(spark, f"{scratch}/t", ["event_type"], agg.EVENT_TYPE_COUNTS_SCHEMA)
+    rows = lambda pairs: spark.createDataFrame(pairs, "event_type string, count bigint")
+    table.write_batch(rows([("view", 3), ("cart", 1)]), 0)
+    table.write_batch(rows([("view", 5)]), 1)
+    assert table.compact() == 1
+    table.write_batch(rows([("cart", 2), ("purchase", 1)]), 2)
+    table.write_batch(rows([("cart", 9)]), 2)
+    assert sorted(tuple(r) for r in table.snapshot().collect()) == [("cart", 2), ("purchase", 1), ("view", 5)]
