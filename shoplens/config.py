@@ -1,7 +1,7 @@
 """Business constants and run parameters.
 
 All thresholds live here so a job can be re-parameterised without touching
-plan code. Defaults reproduce the original analysis of the Oct-Nov 2019 shop
+plan code. Defaults are the standard parameters for the Oct-Nov 2019 shop
 log.
 """
 
@@ -76,7 +76,7 @@ class FeatureConfig:
     cutoff: events strictly before it are ignored by every feature builder.
     as_of: the reference instant recency is measured to (midnight).
     recency_basis: "any_event" measures recency from the latest event of any
-    type (the original behaviour); "purchase" from the latest purchase, so a
+    type (the default); "purchase" from the latest purchase, so a
     user who never bought gets recency 999 and status "inactive".
     """
 
@@ -116,8 +116,8 @@ class ProductReportConfig:
 class ModelConfig:
     """Parameters of the purchase model.
 
-    The forest defaults follow the original analysis (100 trees, seed 42,
-    balanced class weights, a 75/25 hash split). ``max_depth`` and
+    The forest defaults: 100 trees, seed 42, balanced class weights and a
+    75/25 hash split. ``max_depth`` and
     ``max_bins`` are explicit because Spark's forest bins features and bounds
     depth. A larger ``max_memory_mb`` lets each pass over the data split more
     nodes at once; ``cache_node_ids`` keeps each row's node per tree (and
