@@ -134,8 +134,12 @@ def top_predicted_users(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_top_predicted_users(spark: SparkSession, folder: str) -> DataFrame:
     """Write the top ten as one header CSV file and read it back."""
-    top = top_predicted_users(spark, folder).orderBy("rank").select("user_id", "purchase_probability")
     path = f"{run_folder(spark, 'top_predicted_users')}/top_predicted_users"
+    return _export_top(spark, folder, path)
+
+
+def _export_top(spark: SparkSession, folder: str, path: str) -> DataFrame:
+    top = top_predicted_users(spark, folder).orderBy("rank").select("user_id", "purchase_probability")
     export_csv(top, path)
     return read_csv(spark, path, EXPORT_SCHEMA)
 
@@ -143,9 +147,15 @@ def export_top_predicted_users(spark: SparkSession, folder: str) -> DataFrame:
 def predict_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """Label, train, evaluate, score everyone and export the top ten.
 
+    Under one run folder: every stored user's score, the classification
+    report and confusion matrix of the test users, and the top-ten CSV.
     Returns the exported ranking as read back from its CSV file.
     """
-    return export_top_predicted_users(spark, folder)
+    root = run_folder(spark, "predict_purchases")
+    score_all_users(spark, folder).write.parquet(f"{root}/scores")
+    classification_report(spark, folder).write.parquet(f"{root}/classification_report")
+    confusion_matrix(spark, folder).write.parquet(f"{root}/confusion_matrix")
+    return _export_top(spark, folder, f"{root}/top_predicted_users")
 
 
 # --- fixed anchor ------------------------------------------------------------

@@ -83,3 +83,28 @@ def test_compaction_keeps_the_table(spark, scratch):
     table.write_batch(rows([("cart", 2), ("purchase", 1)]), 2)
     table.write_batch(rows([("cart", 9)]), 2)
     assert sorted(tuple(r) for r in table.snapshot().collect()) == [("cart", 2), ("purchase", 1), ("view", 5)]
+
+
+def test_stream_ingest_survives_restart(spark, sf0001, scratch):
+    from shoplens.schema import RAW_ROW_SCHEMA
+    from shoplens.sources import raw_csv
+    from shoplens.sources.tables import RAW_ROWS, read_table
+    from shoplens.streaming.ingest import start_ingest
+
+    raw = read_table(spark, sf0001, RAW_ROWS)
+    incoming = f"{scratch}/raw"
+    write_parts(raw, incoming, range(0, 2), 4)
+
+    def run():
+        stream = stream_table(spark, incoming, RAW_ROW_SCHEMA, max_files_per_trigger=1)
+        start_ingest(stream, f"{scratch}/events", f"{scratch}/quarantine", f"{scratch}/ckpt")
+
+    run()
+    write_parts(raw, incoming, range(2, 4), 4)
+    run()
+    run()
+    loaded = spark.read.parquet(f"{scratch}/events").select("file_name", "line_no")
+    bad = spark.read.parquet(f"{scratch}/quarantine").select("file_name", "line_no")
+    want = raw_csv.valid_events(raw_csv.parse_raw_rows(raw)).count()
+    assert loaded.count() == loaded.distinct().count() == want
+    assert loaded.count() + bad.count() == raw.count()
