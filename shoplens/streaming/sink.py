@@ -36,11 +36,13 @@ COMMIT_SCHEMA = T.StructType(
 class ChangelogTable:
     """A keyed table maintained from update-mode micro-batches."""
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: T.StructType,
+                 compact_every: int | None = 50):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = tuple(keys)
         self.schema = schema
+        self.compact_every = compact_every
 
     @property
     def data_path(self) -> str:
@@ -78,6 +80,10 @@ class ChangelogTable:
         ).partitionBy("_batch", "_attempt").parquet(self.data_path)
         commit = self.spark.createDataFrame([(batch_id, attempt, run_timestamp())], COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(self.commit_path)
+        if self.compact_every:
+            base = self._latest_base()
+            if batch_id + 1 - (base[0] + 1 if base else 0) >= self.compact_every:
+                self.compact()
 
     def committed_changes(self) -> DataFrame:
         """All committed change rows with their batch id."""

@@ -108,3 +108,11 @@ def test_stream_ingest_survives_restart(spark, sf0001, scratch):
     want = raw_csv.valid_events(raw_csv.parse_raw_rows(raw)).count()
     assert loaded.count() == loaded.distinct().count() == want
     assert loaded.count() + bad.count() == raw.count()
+
+
+def test_automatic_compaction(spark, scratch):
+    table = ChangelogTable(spark, f"{scratch}/t", ["event_type"], agg.EVENT_TYPE_COUNTS_SCHEMA, compact_every=2)
+    for i in range(5):
+        table.write_batch(spark.createDataFrame([("view", i + 1)], "event_type string, count bigint"), i)
+    assert table._latest_base()[0] == 3
+    assert [tuple(r) for r in table.snapshot().collect()] == [("view", 5)]
