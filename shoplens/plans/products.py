@@ -18,6 +18,8 @@ from shoplens.functions.rates import conversion_rate
 from shoplens.operators.filters import is_type
 from shoplens.operators.ranking import top_k
 
+QUARTILE_DECIMALS = 6
+
 ATTRIBUTE_COLUMNS = ("product_id", "category_id", "category_code", "brand", "price")
 
 PRODUCT_COLUMNS = (
@@ -203,12 +205,14 @@ def category_price_box(members: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("products"),
         F.percentile("price", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
     )
+    # Interpolated quartiles of cent prices have at most four decimals;
+    # rounding to six removes the binary noise of the interpolation only.
     stats = quartiles.select(
         "category_code",
         "products",
-        F.col("q")[0].alias("q1"),
-        F.col("q")[1].alias("median"),
-        F.col("q")[2].alias("q3"),
+        F.round(F.col("q")[0], QUARTILE_DECIMALS).alias("q1"),
+        F.round(F.col("q")[1], QUARTILE_DECIMALS).alias("median"),
+        F.round(F.col("q")[2], QUARTILE_DECIMALS).alias("q3"),
     ).withColumn("iqr", F.col("q3") - F.col("q1"))
     low_fence = F.col("q1") - 1.5 * F.col("iqr")
     high_fence = F.col("q3") + 1.5 * F.col("iqr")

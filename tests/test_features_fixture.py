@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from shoplens.operators.filters import since
 from shoplens.plans import interactions, labels, products, reports, users
@@ -145,7 +144,6 @@ def test_empty_input_gives_empty_tables(spark):
     assert [f.name for f in built.schema.fields][:2] == ["user_id", "basic_metrics"]
     assert products.product_features(empty, NOW).count() == 0
     assert interactions.interaction_counts(empty).count() == 0
-    assert F is not None
 
 
 def test_purchase_recency_basis(recent):
