@@ -27,7 +27,9 @@ def histogram(values: DataFrame, column: str, bins: int) -> DataFrame:
     """Counts in ``bins`` equal-width bins over [min, max] of ``column``.
 
     Bin b covers [lo + b*w, lo + (b+1)*w) with w = (max - min) / bins; the
-    last bin also holds the maximum. Empty bins show 0. Constant input gives
+    last bin holds everything from its lower bound up to the maximum (in
+    floating point its upper bound can round below the maximum), so the
+    counts always sum to the number of values. Empty bins show 0. Constant input gives
     one bin with both bounds at that value; no input gives no rows.
     Columns: bin int, bin_lo double, bin_hi double, count bigint.
     """

@@ -111,9 +111,12 @@ def daily_event_volume(events: DataFrame) -> DataFrame:
     )
 
 
-def hourly_event_trend(events: DataFrame) -> DataFrame:
-    """Events per UTC hour of day, all 24 hours present (0 when none)."""
+def hourly_event_trend(events: DataFrame, dense: bool = True) -> DataFrame:
+    """Events per UTC hour of day; with ``dense`` all 24 hours (0 when none),
+    otherwise only the hours that have events."""
     counts = events.groupBy(event_hour(F.col("event_time")).alias("hour")).agg(F.count(F.lit(1)).alias("events"))
+    if not dense:
+        return counts.orderBy("hour")
     hours = events.sparkSession.range(24).select(F.col("id").cast("int").alias("hour"))
     return (
         hours.join(counts, "hour", "left")
