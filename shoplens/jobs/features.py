@@ -87,7 +87,7 @@ def capped_user_activity(spark: SparkSession, folder: str, cap: int = USER_CAP)
     """
     events = feature_events(spark, folder)
     cohort = smallest_keys(events, "user_id", cap)
-    return users.user_activity(restrict_to_cohort(events, cohort, ["user_id"], max_cohort_rows=cap))
+    return users.user_activity(restrict_to_cohort(events, cohort, ["user_id"], bounded=True))
 
 
 # --- products --------------------------------------------------------------

@@ -138,8 +138,9 @@ def export_top_predicted_users(spark: SparkSession, folder: str) -> DataFrame:
     return _export_top(spark, folder, path)
 
 
-def _export_top(spark: SparkSession, folder: str, path: str) -> DataFrame:
-    top = top_predicted_users(spark, folder).orderBy("rank").select("user_id", "purchase_probability")
+def _export_top(spark: SparkSession, folder: str, path: str, scores: DataFrame | None = None) -> DataFrame:
+    scores = scores if scores is not None else score_all_users(spark, folder)
+    top = mdl.top_predicted_users(scores).orderBy("rank").select("user_id", "purchase_probability")
     export_csv(top, path)
     return read_csv(spark, path, EXPORT_SCHEMA)
 
@@ -147,15 +148,19 @@ def _export_top(spark: SparkSession, folder: str, path: str) -> DataFrame:
 def predict_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """Label, train, evaluate, score everyone and export the top ten.
 
-    Under one run folder: every stored user's score, the classification
-    report and confusion matrix of the test users, and the top-ten CSV.
-    Returns the exported ranking as read back from its CSV file.
+    Under one run folder: every stored user's score (written once and read
+    back for the rest), the classification report and confusion matrix of
+    the test users, and the top-ten CSV. Returns the exported ranking as read
+    back from its CSV file.
     """
     root = run_folder(spark, "predict_purchases")
     score_all_users(spark, folder).write.parquet(f"{root}/scores")
-    classification_report(spark, folder).write.parquet(f"{root}/classification_report")
-    confusion_matrix(spark, folder).write.parquet(f"{root}/confusion_matrix")
-    return _export_top(spark, folder, f"{root}/top_predicted_users")
+    scores = spark.read.parquet(f"{root}/scores")
+    matrix = _split_matrix(spark, folder, DEFAULT_MODEL)
+    test = matrix.filter(F.col("split") == "test").select("user_id", "label").join(scores, "user_id")
+    mdl.classification_report(test).write.parquet(f"{root}/classification_report")
+    mdl.confusion_matrix(test).write.parquet(f"{root}/confusion_matrix")
+    return _export_top(spark, folder, f"{root}/top_predicted_users", scores)
 
 
 # --- fixed anchor ------------------------------------------------------------
