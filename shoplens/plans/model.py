@@ -131,7 +131,7 @@ def classification_report(scored: DataFrame) -> DataFrame:
     class_rows = metrics.select(
         F.lit(0).alias("ord"), "class", "precision", "recall", "f1_score", F.col("actual").cast("bigint").alias("support")
     )
-    accuracy = metrics.limit(1).select(
+    accuracy = scored.sparkSession.range(1).filter(total.isNotNull()).select(
         F.lit(1).alias("ord"),
         F.lit("accuracy").alias("class"),
         F.lit(None).cast("double").alias("precision"),
