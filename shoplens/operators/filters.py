@@ -19,14 +19,27 @@ def ntz(value: dt.datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'")
 
 
+PARTITION_DATE = "event_date"
+
+
+def _date_bound(events: DataFrame, op: str, value: dt.datetime) -> Column:
+    """The event-date bound implied by a time bound, when the table is
+    partitioned by event date; it lets Spark prune whole partitions."""
+    if PARTITION_DATE not in events.columns:
+        return F.lit(True)
+    day = F.lit(value.date())
+    return F.col(PARTITION_DATE) >= day if op == ">=" else F.col(PARTITION_DATE) <= day
+
+
 def since(events: DataFrame, cutoff: dt.datetime, column: str = "event_time") -> DataFrame:
     """Keep events at or after ``cutoff``."""
-    return events.filter(F.col(column) >= ntz(cutoff))
+    return events.filter((F.col(column) >= ntz(cutoff)) & _date_bound(events, ">=", cutoff))
 
 
 def between_times(events: DataFrame, start: dt.datetime, end: dt.datetime, column: str = "event_time") -> DataFrame:
     """Keep events with ``start <= time <= end`` (both ends included)."""
-    return events.filter((F.col(column) >= ntz(start)) & (F.col(column) <= ntz(end)))
+    in_range = (F.col(column) >= ntz(start)) & (F.col(column) <= ntz(end))
+    return events.filter(in_range & _date_bound(events, ">=", start) & _date_bound(events, "<=", end))
 
 
 def of_type(events: DataFrame, event_type: str) -> DataFrame:

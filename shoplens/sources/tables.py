@@ -29,5 +29,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_events(spark: SparkSession, folder: str, name: str = EVENTS) -> DataFrame:
-    """The event log, restricted to the nine event columns."""
-    return read_table(spark, folder, name).select(*EVENT_COLUMNS)
+    """The event log: the nine event columns, plus ``event_date`` when the
+    table is partitioned by it (time filters then prune partitions)."""
+    table = read_table(spark, folder, name)
+    extra = ["event_date"] if "event_date" in table.columns else []
+    return table.select(*EVENT_COLUMNS, *extra)
+
+
+def read_event_table(spark: SparkSession, path: str) -> DataFrame:
+    """An event table written by the ingest (partitioned by event_date)."""
+    table = spark.read.parquet(path)
+    extra = ["event_date"] if "event_date" in table.columns else []
+    return table.select(*EVENT_COLUMNS, *extra)

@@ -84,3 +84,18 @@ def test_results_do_not_depend_on_partition_count(spark, sf0001, job):
         assert run("3") == run("17")
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_cutoff_prunes_date_partitions(spark, sf0001, scratch):
+    from shoplens.operators.filters import since
+    from shoplens.plans.users import user_activity
+    from shoplens.sources.raw_csv import append_events
+    from shoplens.sources.tables import read_event_table, read_events
+
+    append_events(read_events(spark, sf0001), f"{scratch}/events")
+    table = read_event_table(spark, f"{scratch}/events")
+    df = user_activity(since(table, __import__("datetime").datetime(2019, 11, 1)))
+    plan = physical_plan(df)
+    assert "PartitionFilters: [isnotnull(event_date" in plan and "event_date#" in plan
+    direct = user_activity(since(read_events(spark, sf0001), __import__("datetime").datetime(2019, 11, 1)))
+    assert sorted(map(tuple, df.collect())) == sorted(map(tuple, direct.collect()))
