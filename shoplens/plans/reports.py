@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,23 +49,27 @@ def funnel_totals(flags: DataFrame) -> DataFrame:
     return flags.agg(*[F.coalesce(F.sum(f"did_{t}"), F.lit(0)).cast("bigint").alias(t) for _, t in STAGES])
 
 
-def purchase_funnel(events: DataFrame) -> DataFrame:
-    """Distinct users per funnel stage, View, Cart, Purchase in that order.
+def user_event_summary(events: DataFrame) -> DataFrame:
+    """Per user: event count and the view, cart and purchase flags.
 
-    Stages are independent counts; a later stage may be larger.
+    One aggregate that the funnel, abandonment and activity reports all read,
+    so a report run shuffles the log by user once instead of three times.
     """
-    totals = funnel_totals(user_stage_flags(events))
+    flags = [F.max(is_type(t).cast("int")).alias(f"did_{t}") for _, t in STAGES]
+    return events.groupBy("user_id").agg(F.count(F.lit(1)).alias("event_count"), *flags)
+
+
+def funnel_from_flags(flags: DataFrame) -> DataFrame:
+    """The stage rows of the user funnel from per-user flags."""
+    totals = funnel_totals(flags)
     rows = ", ".join(f"{i}, '{label}', {t}" for i, (label, t) in enumerate(STAGES))
     stacked = totals.select(F.expr(f"stack({len(STAGES)}, {rows}) as (ord, stage, users)"))
     return stacked.orderBy("ord").select("stage", F.col("users").cast("bigint").alias("users"))
 
 
-def cart_abandonment(events: DataFrame) -> DataFrame:
-    """Distinct carting users, distinct purchasing users and their difference.
-
-    The difference is of counts, not sets: it can be negative.
-    """
-    totals = funnel_totals(user_stage_flags(events))
+def abandonment_from_flags(flags: DataFrame) -> DataFrame:
+    """Carting users, purchasing users and their difference from per-user flags."""
+    totals = funnel_totals(flags)
     return totals.select(
         F.col(CART).alias("carts"),
         F.col(PURCHASE).alias("purchases"),
@@ -72,6 +77,22 @@ def cart_abandonment(events: DataFrame) -> DataFrame:
     )
 
 
+def purchase_funnel(events: DataFrame) -> DataFrame:
+    """Distinct users per funnel stage, View, Cart, Purchase in that order.
+
+    Stages are independent counts; a later stage may be larger.
+    """
+    return funnel_from_flags(user_stage_flags(events))
+
+
+def cart_abandonment(events: DataFrame) -> DataFrame:
+    """Distinct carting users, distinct purchasing users and their difference.
+
+    The difference is of counts, not sets: it can be negative.
+    """
+    return abandonment_from_flags(user_stage_flags(events))
+
+
 def session_funnel(events: DataFrame) -> DataFrame:
     """Funnel over visits: sessions with a view, a cart and a purchase.
 
@@ -147,10 +168,16 @@ def events_per_user(events: DataFrame, config: ReportConfig = DEFAULT_REPORTS) -
     return counts.filter(F.col("event_count") < config.events_per_user_below)
 
 
+def activity_from_counts(per_user: DataFrame, config: ReportConfig = DEFAULT_REPORTS) -> DataFrame:
+    """Users per event count, among users below ``events_per_user_below``,
+    from a table with one ``event_count`` per user."""
+    lighter = per_user.filter(F.col("event_count") < config.events_per_user_below)
+    return lighter.groupBy("event_count").agg(F.count(F.lit(1)).alias("users")).orderBy("event_count")
+
+
 def user_activity_distribution(events: DataFrame, config: ReportConfig = DEFAULT_REPORTS) -> DataFrame:
     """How many users have each event count, among the lighter users."""
-    per_user = events_per_user(events, config)
-    return per_user.groupBy("event_count").agg(F.count(F.lit(1)).alias("users")).orderBy("event_count")
+    return activity_from_counts(events.groupBy("user_id").agg(F.count(F.lit(1)).alias("event_count")), config)
 
 
 def category_conversion(events: DataFrame, config: ReportConfig = DEFAULT_REPORTS) -> DataFrame:
@@ -223,19 +250,33 @@ def duplicate_event_audit(events: DataFrame) -> DataFrame:
     ).orderBy("event_date")
 
 
-def eda_report_plans(events: DataFrame, config: ReportConfig = DEFAULT_REPORTS) -> dict[str, Callable[[], DataFrame]]:
-    """The ten exploratory reports, each as a deferred plan."""
+def eda_report_plans(
+    events: DataFrame, config: ReportConfig = DEFAULT_REPORTS, user_summary: DataFrame | None = None
+) -> dict[str, Callable[[], DataFrame]]:
+    """The ten exploratory reports, each as a deferred plan.
+
+    Given ``user_summary`` (as from ``user_event_summary``), the funnel,
+    abandonment and activity reports read it instead of regrouping the log.
+    """
+    if user_summary is None:
+        funnel = partial(purchase_funnel, events)
+        abandonment = partial(cart_abandonment, events)
+        activity = partial(user_activity_distribution, events, config)
+    else:
+        funnel = partial(funnel_from_flags, user_summary)
+        abandonment = partial(abandonment_from_flags, user_summary)
+        activity = partial(activity_from_counts, user_summary, config)
     return {
         "event_type_distribution": lambda: event_type_distribution(events),
         "top_categories": lambda: top_categories(events, config),
-        "purchase_funnel": lambda: purchase_funnel(events),
+        "purchase_funnel": funnel,
         "daily_event_volume": lambda: daily_event_volume(events),
         "price_histogram": lambda: price_histogram(events, config),
         "top_brands": lambda: top_brands(events, config),
-        "user_activity_distribution": lambda: user_activity_distribution(events, config),
+        "user_activity_distribution": activity,
         "hourly_event_trend": lambda: hourly_event_trend(events),
         "top_converting_categories": lambda: top_converting_categories(events, config),
-        "cart_abandonment": lambda: cart_abandonment(events),
+        "cart_abandonment": abandonment,
     }
 
 
@@ -244,16 +285,27 @@ def run_eda_reports(
 ) -> dict[str, DataFrame | None]:
     """Run every report into ``output_dir/<name>``, skipping any that fails.
 
-    Each report is written as its own Parquet table, so a failure surfaces
-    here (it is logged and the rest still run) and readers get the stored
-    result. A failed report maps to None.
+    The per-user summary is written once to ``output_dir/_user_summary`` and
+    three reports read it, so the log is shuffled by user only once. Each
+    report is written as its own Parquet table, so a failure surfaces here
+    (it is logged and the rest still run) and readers get the stored result.
+    A failed report maps to None; if the summary itself fails, the reports
+    that need it regroup the log instead.
     """
+    spark = events.sparkSession
+    summary_path = f"{output_dir}/_user_summary"
+    try:
+        user_event_summary(events).write.mode("errorifexists").parquet(summary_path)
+        summary = spark.read.parquet(summary_path)
+    except Exception:
+        log.exception("user summary failed; the user reports will regroup the log")
+        summary = None
     results: dict[str, DataFrame | None] = {}
-    for name, plan in eda_report_plans(events, config).items():
+    for name, plan in eda_report_plans(events, config, summary).items():
         path = f"{output_dir}/{name}"
         try:
             plan().write.mode("errorifexists").parquet(path)
-            results[name] = events.sparkSession.read.parquet(path)
+            results[name] = spark.read.parquet(path)
         except Exception:
             log.exception("report %s failed; continuing with the others", name)
             results[name] = None
