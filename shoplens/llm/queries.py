@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import packing, simhash, token_counts, token_files
+from shoplens.llm import decontamination, html_text, packing, pii, quality, sharding, simhash, token_counts, token_files, url_filters
 from shoplens.llm.tokens import vocabulary_file
 from shoplens.session import run_folder
 
@@ -18,6 +18,37 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+#: Hosts and paths that are always allowed or blocked, whatever the blocklist says.
+URL_RULES = [
+    ("allow", "org/"),
+    ("block", "example.org/es/"),
+    ("block", "example.org/en/1"),
+    ("allow", "com/fr/"),
+    ("block", "com/de/"),
+]
+
+
+def url_verdicts(pages: DataFrame, listed: DataFrame) -> DataFrame:
+    """Allow or block every page by ``URL_RULES`` and a list of blocked keys."""
+    return url_filters.judge_urls(pages, listed, URL_RULES)
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Forty shards of nearly equal bytes; the law leaves no shard for growth."""
+    placed = sharding.shard_documents(table(spark, folder, "documents"), shards=40, overhead=16)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures and verdict of the quality rules for every document."""
+    rows = quality.judged(table(spark, folder, "documents").select("doc_id", "text", "lang"), vocabulary_file("piece_bpe_32k.model"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    fertility = ["n_tokens", "chars_per_token", "byte_share", "entropy"]
+    return rows.select("row.doc_id", *[f"m.{c}" for c in counts], "base_failed", "kept", *[f"m.{c}" for c in fertility])
+
+
 def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Write the documents' tokens to token files, and check them as read back."""
     path = f"{run_folder(spark, 'llm')}/token-files"
@@ -32,6 +63,22 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark items, and which."""
+    return decontamination.benchmark_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_text.main_text(table(spark, folder, "pages"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data found in every document."""
+    found = table(spark, folder, "documents").select("doc_id", pii.personal_data(F.col("text")).alias("found"))
+    return found.select("doc_id", *[f"found.{c}" for c in ("n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans")])
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document's tokens in training sequences of 4096."""
     return packing.pack_documents(table(spark, folder, "documents"), vocabulary_file("word_bpe_49k.json"))
