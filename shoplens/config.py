@@ -120,7 +120,8 @@ class ModelConfig:
     75/25 hash split. ``max_depth`` and
     ``max_bins`` are explicit because Spark's forest bins features and bounds
     depth. A larger ``max_memory_mb`` lets each pass over the data split more
-    nodes at once; ``cache_node_ids`` keeps each row's node per tree (and
+    nodes at once; ``partitions`` is fixed because row order decides the trees'
+    samples; ``cache_node_ids`` keeps each row's node per tree (and
     checkpoints it periodically) instead of re-walking the trees every pass.
     """
 
@@ -128,7 +129,8 @@ class ModelConfig:
     seed: int = 42
     test_fraction: float = 0.25
     num_trees: int = 100
-    max_depth: int = 10
+    max_depth: int = 12
+    partitions: int = 64
     max_bins: int = 64
     feature_subset: str = "sqrt"
     top_k: int = 10

@@ -3,8 +3,7 @@
 Labels follow the stored features: each stored user's window is placed back
 from the latest purchase by the stored recency. The fixed-anchor jobs give a
 leak-free alternative: features from events up to an anchor, labels from the
-week after it. A fitted forest is kept per session and folder, so the jobs
-that need it train it once.
+week after it. Every job trains its forest on the tables as they are.
 """
 
 from __future__ import annotations
@@ -24,8 +23,6 @@ from shoplens.session import ensure_utc, run_folder
 from shoplens.sources.export import export_csv, read_csv
 from shoplens.sources.tables import USER_STORE, read_events, read_table
 
-_MODELS: dict[tuple, mdl.PurchaseModel] = {}
-
 EXPORT_SCHEMA = T.StructType(
     [T.StructField("user_id", T.LongType()), T.StructField("purchase_probability", T.DoubleType())]
 )
@@ -84,11 +81,8 @@ def class_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _model(spark: SparkSession, folder: str, config: ModelConfig = DEFAULT_MODEL) -> mdl.PurchaseModel:
-    key = (spark.sparkContext.applicationId, folder, config)
-    if key not in _MODELS:
-        train = _split_matrix(spark, folder, config).filter(F.col("split") == "train")
-        _MODELS[key] = mdl.train_purchase_model(train, config)
-    return _MODELS[key]
+    train = _split_matrix(spark, folder, config).filter(F.col("split") == "train")
+    return mdl.train_purchase_model(train, config)
 
 
 def train_purchase_model(spark: SparkSession, folder: str) -> DataFrame:

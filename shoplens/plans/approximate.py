@@ -14,43 +14,18 @@ from pyspark.sql import functions as F
 from shoplens.functions.time import event_day
 from shoplens.operators.filters import known
 
-# Relative standard deviation of the HyperLogLog++ sketch: 1% keeps the
-# error within 5% (five standard deviations) for every group.
-DISTINCT_RSD = 0.01
+# Two to this power registers keep the error of a distinct count within 5%, and
+# small groups nearly exact: the sketch lists few values before it estimates.
+SKETCH_BITS = 14
 # Quantile summary accuracy: rank error at most 1 / accuracy of the count.
 QUANTILE_ACCURACY = 10_000
 
 
-# Below this many estimated distinct values a group is counted exactly: a
-# one-register collision in a tiny group would exceed the 5% bound, and an
-# exact count of a small group is cheap. Larger groups keep the sketch.
-EXACT_BELOW = 2_000
-
-
 def approx_distinct_per_key(events: DataFrame, key: Column, value: str, key_name: str) -> DataFrame:
-    """Exact rows and bounded-error distinct ``value`` count per key.
-
-    One pass computes row counts and a HyperLogLog++ sketch per key. Keys
-    whose estimate is below ``EXACT_BELOW`` are recounted exactly from their
-    (key, value) pairs, a semi join that by construction never includes a hot
-    key's many values. The estimate is clamped to [1, rows], where the true
-    count must lie.
-    """
-    keyed = events.withColumn(key_name, key)
-    sketched = keyed.groupBy(key_name).agg(
-        F.count(F.lit(1)).alias("events"), F.approx_count_distinct(value, rsd=DISTINCT_RSD).alias("_est")
-    )
-    small = sketched.filter(F.col("_est") < EXACT_BELOW).select(key_name)
-    exact = (
-        keyed.join(small, key_name, "left_semi")
-        .select(key_name, value)
-        .distinct()
-        .groupBy(key_name)
-        .agg(F.count(value).alias("_exact"))
-    )
-    clamped = F.greatest(F.lit(1), F.least("_est", "events"))
-    return sketched.join(exact, key_name, "left").select(
-        key_name, "events", F.coalesce(F.col("_exact"), clamped).cast("bigint").alias("approx_users")
+    """Exact rows and bounded-error distinct ``value`` count per key, in one pass."""
+    return events.groupBy(key.alias(key_name)).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(value, F.lit(SKETCH_BITS))).alias("approx_users"),
     )
 
 

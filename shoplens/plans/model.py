@@ -63,6 +63,8 @@ def train_purchase_model(train: DataFrame, config: ModelConfig = DEFAULT_MODEL)
     if len(present) <= 1:
         return PurchaseModel(None, present[0] if present else 0)
     weighted = model_input(train, config).join(F.broadcast(weights.select("label", "weight")), "label")
+    # The same rows in the same places give the same forest on any cluster.
+    weighted = weighted.repartition(config.partitions, "user_id").sortWithinPartitions("user_id")
     weighted = weighted.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         assembler = VectorAssembler(inputCols=list(config.features), outputCol="features")

@@ -12,7 +12,7 @@ import logging
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.config import CART, DEFAULT_REPORTS, PURCHASE, VIEW, ReportConfig
@@ -314,6 +314,6 @@ def run_eda_reports(
 
 def eda_summary(results: dict[str, DataFrame | None]) -> DataFrame:
     """One row per report: its name, whether it ran, and its row count."""
-    spark = next(df.sparkSession for df in results.values() if df is not None)
+    spark = SparkSession.active()
     rows = [(name, df is not None, df.count() if df is not None else None) for name, df in results.items()]
     return spark.createDataFrame(rows, "report string, succeeded boolean, rows bigint")

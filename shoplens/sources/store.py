@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplens.sources.tables import read_if_exists
+
 COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("version", T.StringType()),
@@ -69,10 +71,7 @@ class VersionedStore:
         return f"{self.root}/_commits"
 
     def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_log)
-        except Exception:
-            return None
+        return read_if_exists(self.spark, self.commit_log, COMMIT_SCHEMA)
 
     def latest_version(self) -> str | None:
         """Name of the newest committed version, or None for an empty store."""

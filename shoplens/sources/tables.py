@@ -7,7 +7,9 @@ column selections and filters down into the scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from shoplens.schema import EVENT_COLUMNS
 
@@ -41,3 +43,16 @@ def read_event_table(spark: SparkSession, path: str) -> DataFrame:
     table = spark.read.parquet(path)
     extra = ["event_date"] if "event_date" in table.columns else []
     return table.select(*EVENT_COLUMNS, *extra)
+
+
+def read_if_exists(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """A Parquet table, or None if nothing was ever written at ``path``.
+
+    Any other failure is raised: a table that can't be read is not an empty one.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.sources.store import run_timestamp
+from shoplens.sources.tables import read_if_exists
 
 COMMIT_SCHEMA = T.StructType(
     [
@@ -61,10 +62,8 @@ class ChangelogTable:
         return f"{self.root}/_bases"
 
     def _commits(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_path)
-        except Exception:
-            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+        commits = read_if_exists(self.spark, self.commit_path, COMMIT_SCHEMA)
+        return commits if commits is not None else self.spark.createDataFrame([], COMMIT_SCHEMA)
 
     def is_committed(self, batch_id: int) -> bool:
         return not self._commits().filter(F.col("_batch") == batch_id).isEmpty()
@@ -85,33 +84,35 @@ class ChangelogTable:
             if batch_id + 1 - (base[0] + 1 if base else 0) >= self.compact_every:
                 self.compact()
 
-    def committed_changes(self) -> DataFrame:
-        """All committed change rows with their batch id."""
-        try:
-            data = self.spark.read.parquet(self.data_path)
-        except Exception:
-            empty = T.StructType(list(self.schema.fields) + [T.StructField("_batch", T.LongType())])
-            return self.spark.createDataFrame([], empty)
-        first = self._commits().groupBy("_batch").agg(F.min_by("_attempt", "committed_at").alias("_attempt"))
-        return data.join(first, ["_batch", "_attempt"], "left_semi").drop("_attempt")
+    def committed_changes(self, after: int = -1) -> DataFrame:
+        """Committed change rows of the batches after ``after``, with their batch id.
+
+        Attempts are partitions, so files of uncommitted ones are never opened.
+        """
+        tagged = T.StructType([*self.schema.fields, T.StructField("_batch", T.LongType()), T.StructField("_attempt", T.StringType())])
+        data = read_if_exists(self.spark, self.data_path, tagged)
+        if data is None:
+            return self.spark.createDataFrame([], tagged).drop("_attempt")
+        first = self._commits().filter(F.col("_batch") > after).groupBy("_batch")
+        attempts = [r[1] for r in first.agg(F.min_by("_attempt", "committed_at")).collect()]  # one per batch
+        return data.filter(F.col("_attempt").isin(attempts)).drop("_attempt")
 
     def _latest_base(self) -> tuple[int, str] | None:
-        try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.base_log)
-        except Exception:
+        log = read_if_exists(self.spark, self.base_log, COMMIT_SCHEMA)
+        if log is None:
             return None
         row = log.agg(F.max_by(F.struct("_batch", "_attempt"), "_batch").alias("b")).first()
         return (row["b"]["_batch"], row["b"]["_attempt"]) if row and row["b"] else None
 
     def snapshot(self) -> DataFrame:
         """The current table: for each key, its row from the latest batch."""
-        changes = self.committed_changes()
         base = self._latest_base()
+        changes = self.committed_changes(after=base[0] if base else -1)
         if base is not None:
             batch, attempt = base
             base_rows = self.spark.read.parquet(f"{self.base_path}/{attempt}").withColumn(
                 "_batch", F.lit(batch).cast("bigint"))
-            changes = base_rows.unionByName(changes.filter(F.col("_batch") > batch), allowMissingColumns=True)
+            changes = base_rows.unionByName(changes, allowMissingColumns=True)
         values = [f.name for f in self.schema.fields if f.name not in self.keys]
         latest = changes.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), "_batch").alias("_row")
