@@ -12,7 +12,7 @@ and the item's answer (its last sentence) word for word, as in a paraphrase.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -28,7 +28,8 @@ RANK = 32  # latent dimensions
 STEP, STEPS = 8, 3  # a passage is three runs of eight words; one starts at every run
 COMMON = 0.2  # words in more than this share of documents carry no weight
 
-NEAR = 0.6  # least cosine of a candidate
+NEAR, NEAR_SHORT = 0.72, 0.6  # least cosine of a candidate; lower if the item hardly fills a passage
+TELLING = 0.4  # share of the rarer half of an item's words that must be near it
 COVERED = 0.8  # share of the item's words in order that makes a leak
 PARAPHRASED = 0.5  # the same if the answer is there word for word
 LEAST_WORDS = 8  # shorter items would be found everywhere
@@ -57,7 +58,7 @@ def _passages(words: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """All words end to end as features, and where runs of ``STEP`` words start."""
     sizes = np.array([len(w) for w in words])
     starts = [np.arange(0, n, STEP) + at for n, at in zip(sizes, np.cumsum(sizes) - sizes, strict=True) if n]
-    joined = np.concatenate([np.empty(0, np.uint16), *words]).astype(np.int64) % FEATURES
+    joined = np.concatenate([np.empty(0, np.uint32), *words]).astype(np.int64) % FEATURES
     return joined, np.concatenate([np.empty(0, np.int64), *starts])
 
 
@@ -67,10 +68,12 @@ def _weighted(features: np.ndarray, starts: np.ndarray, weights: np.ndarray, bas
     return runs / np.sqrt(np.add.reduceat(weights[features] ** 2, starts) + 1e-9)[:, None].astype(np.float32)
 
 
-def _batches(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _batches(batches: Iterator[pd.DataFrame], weights: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Passages of the words that carry weight."""
     for batch in batches:
         for i in range(0, len(batch), 256):
-            features, starts = _passages([np.frombuffer(w, dtype="<u2") for w in batch["words"].iloc[i : i + 256]])
+            texts = (np.frombuffer(w, dtype="<u4") % FEATURES for w in batch["words"].iloc[i : i + 256])
+            features, starts = _passages([t[weights[t] > 0] for t in texts])
             if len(features):
                 yield features, starts
 
@@ -82,7 +85,7 @@ def _idf(words: DataFrame) -> np.ndarray:
         total = np.zeros(FEATURES + 1, dtype=np.int64)
         for batch in batches:
             for text in batch["words"]:
-                total[np.unique(np.frombuffer(text, dtype="<u2"))] += 1
+                total[np.unique(np.frombuffer(text, dtype="<u4") % FEATURES)] += 1
             total[-1] += len(batch)
         yield pd.DataFrame({"feature": np.arange(FEATURES + 1), "n": total})
 
@@ -93,11 +96,11 @@ def _idf(words: DataFrame) -> np.ndarray:
     return np.where(share > COMMON, 0, np.log(1 / np.maximum(share, 1 / max(1, counts[-1])))).astype(np.float32)
 
 
-def _sums(words: DataFrame, run, rows: int) -> np.ndarray:
+def _sums(words: DataFrame, run: Callable, weights: np.ndarray, rows: int) -> np.ndarray:
     """Sum over all tasks of the matrix (``rows`` by ``RANK``) that ``run`` makes of a task's rows."""
 
     def part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = run(_batches(batches))
+        total = run(_batches(batches, weights))
         yield pd.DataFrame(total, columns=[f"c{i}" for i in range(RANK)]).assign(row=np.arange(rows))
 
     columns = [f"c{i}" for i in range(RANK)]
@@ -108,14 +111,18 @@ def _sums(words: DataFrame, run, rows: int) -> np.ndarray:
     return out
 
 
-def latent_space(docs: DataFrame) -> np.ndarray:
-    """Latent coordinates of every hashed word, from all passages of ``docs``."""
+def hashed_words(text: Column) -> Column:
+    """The text's word hashes, end to end."""
 
     @F.pandas_udf("binary")
     def hashed(texts: pd.Series) -> pd.Series:
-        return pd.Series([(word_hashes(t) % FEATURES).astype("<u2").tobytes() for t in texts], dtype=object)
+        return pd.Series([word_hashes(t).astype("<u4").tobytes() for t in texts], dtype=object)
 
-    words = staged(docs.select(hashed("text").alias("words")), "words")
+    return hashed(text)
+
+
+def latent_space(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Latent coordinates and weight of every hashed word, from all texts' ``words``."""
     weights = _idf(words)
     start = weights[:, None] * np.random.default_rng(0).standard_normal((FEATURES, RANK), dtype=np.float32)
 
@@ -131,7 +138,7 @@ def latent_space(docs: DataFrame) -> np.ndarray:
             total[own] += np.add.reduceat(runs[run_of], first, axis=0) * weights[own][:, None]
         return total
 
-    basis, _ = np.linalg.qr(_sums(words, sketch, FEATURES))
+    basis, _ = np.linalg.qr(_sums(words, sketch, weights, FEATURES))
     ranged = (weights[:, None] * basis).astype(np.float32)
 
     def squares(batches: Iterator[tuple]) -> np.ndarray:
@@ -141,8 +148,8 @@ def latent_space(docs: DataFrame) -> np.ndarray:
             total += runs.T @ runs
         return total
 
-    values, turns = np.linalg.eigh(_sums(words, squares, RANK))
-    return (ranged @ (turns / np.sqrt(np.maximum(values, 1e-6 * values.max() + 1e-12)))).astype(np.float32)
+    values, turns = np.linalg.eigh(_sums(words, squares, weights, RANK))
+    return (ranged @ (turns / np.sqrt(np.maximum(values, 1e-6 * values.max() + 1e-12)))).astype(np.float32), weights
 
 
 def common_subsequence(positions: dict[int, int], size: int, words: list[int]) -> int:
@@ -162,6 +169,7 @@ class _Item:
     item_id: int
     words: list[int]
     answer: list[int]
+    telling: frozenset[int] = frozenset()
 
     def __post_init__(self) -> None:
         self.positions: dict[int, int] = {}
@@ -171,7 +179,7 @@ class _Item:
     def found_in(self, words: list[int]) -> float:
         """Share of the item covered by ``words`` in order if it is a leak, else 0."""
         size = len(self.words)
-        if sum(map(self.positions.__contains__, words)) < PARAPHRASED * size:
+        if len(self.telling.intersection(words)) < TELLING * len(self.telling):
             return 0.0
         share = common_subsequence(self.positions, size, words) / size
         if share < COVERED and (share < PARAPHRASED or not self._answered(words)):
@@ -183,13 +191,15 @@ class _Item:
         return 2 < n < len(self.words) and any(words[i : i + n] == self.answer for i in range(len(words) - n + 1))
 
 
-def _items(benchmark: pd.DataFrame) -> list[_Item]:
+def _items(benchmark: pd.DataFrame, weights: np.ndarray) -> list[_Item]:
     items = []
     for item_id, text in zip(benchmark["item_id"], benchmark["text"], strict=True):
         sentences = [s for s in re.split(r"[.!?\n]+", text or "") if _WORD.search(s)]
         words = word_hashes(text).tolist()
         if len(words) >= LEAST_WORDS and not pd.isna(item_id):
-            items.append(_Item(int(item_id), words, word_hashes(sentences[-1]).tolist()))
+            rarest = sorted(set(words), key=lambda w: (-weights[w % FEATURES], w))
+            telling = frozenset(rarest[: -(-len(rarest) // 2)])
+            items.append(_Item(int(item_id), words, word_hashes(sentences[-1]).tolist(), telling))
     return items
 
 
@@ -204,9 +214,9 @@ def _joined_runs(runs: np.ndarray) -> np.ndarray:
     return sums[np.minimum(np.arange(last) + STEPS, len(runs))] - sums[:last]
 
 
-def leaks(text: Column, benchmark: pd.DataFrame, space: np.ndarray) -> Column:
-    """Benchmark items found in a text: array of (item_id, similarity)."""
-    items = _items(benchmark)
+def leaks(words: Column, benchmark: pd.DataFrame, space: np.ndarray, weights: np.ndarray) -> Column:
+    """Benchmark items found in a text's hashed words: array of (item_id, similarity)."""
+    items = _items(benchmark, weights)
 
     def runs_of(words: list[np.ndarray]) -> list[np.ndarray]:
         features, starts = _passages(words)
@@ -216,11 +226,13 @@ def leaks(text: Column, benchmark: pd.DataFrame, space: np.ndarray) -> Column:
     queries = [_joined_runs(r) for r in runs_of([np.array(i.words, np.uint32) for i in items])] if items else []
     owner = np.repeat(np.arange(len(items)), [len(q) for q in queries])
     wanted = _unit(np.concatenate(queries)).T if items else np.empty((RANK, 0), np.float32)
+    short = np.array([len(i.words) < STEP * (STEPS + 1) for i in items], dtype=bool)
+    near = np.where(short[owner], NEAR_SHORT, NEAR).astype(np.float32)
 
     def search(words: np.ndarray, passages: np.ndarray) -> dict[int, float]:
         found: dict[int, float] = {}
         for first in range(0, len(passages), 4096):
-            close = passages[first : first + 4096] @ wanted >= NEAR
+            close = passages[first : first + 4096] @ wanted >= near
             for passage, query in zip(*np.nonzero(close), strict=True) if close.any() else ():
                 item = items[owner[query]]
                 at, reach = (first + passage) * STEP, len(item.words)
@@ -233,13 +245,13 @@ def leaks(text: Column, benchmark: pd.DataFrame, space: np.ndarray) -> Column:
     def find(texts: pd.Series) -> pd.Series:
         out = []
         for i in range(0, len(texts), 128):
-            words = [word_hashes(t) for t in texts.iloc[i : i + 128]]
+            words = [np.frombuffer(t, dtype="<u4") for t in texts.iloc[i : i + 128]]
             for own, runs in zip(words, runs_of(words), strict=True):
                 found = search(own, _unit(_joined_runs(runs))) if len(own) and items else {}
                 out.append([{"item_id": k, "similarity": v} for k, v in sorted(found.items())])
         return pd.Series(out, dtype=object)
 
-    return find(text)
+    return find(words)
 
 
 def _benchmark_blocks(benchmark: DataFrame) -> Iterator[pd.DataFrame]:
@@ -249,10 +261,11 @@ def _benchmark_blocks(benchmark: DataFrame) -> Iterator[pd.DataFrame]:
         yield benchmark.select("item_id", "text").filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == i).toPandas()
 
 
-def _found(docs: DataFrame, benchmark: DataFrame) -> Column:
-    space, found = latent_space(docs), F.array().cast("array<struct<item_id:bigint,similarity:double>>")
+def _found(texts: DataFrame, words: Column, benchmark: DataFrame) -> Column:
+    """Items found in ``words``; ``texts`` holds those of the whole corpus."""
+    space, found = latent_space(texts), F.array().cast("array<struct<item_id:bigint,similarity:double>>")
     for block in _benchmark_blocks(benchmark):
-        found = F.concat(found, leaks(F.col("text"), block, space))
+        found = F.concat(found, leaks(words, block, *space))
     return found
 
 
@@ -263,10 +276,13 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``LEAST_WORDS`` words. Repeated rows repeat their result; null ids stay
     null; empty tables give an empty result; other columns are ignored.
     """
-    found = docs.select("doc_id", F.explode(_found(docs, benchmark)).alias("leak"))
+    texts = staged(docs.select("doc_id", hashed_words(F.col("text")).alias("words")), "words")
+    found = texts.select("doc_id", F.explode(_found(texts, F.col("words"), benchmark)).alias("leak"))
     return found.select("doc_id", "leak.item_id", "leak.similarity")
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents in which no benchmark item is found, with their columns unchanged."""
-    return docs.filter(F.size(_found(docs, benchmark)) == 0)
+    words = hashed_words(F.col("text"))
+    texts = staged(docs.select(words.alias("words")), "words")
+    return docs.filter(F.size(_found(texts, words, benchmark)) == 0)

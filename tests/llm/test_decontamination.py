@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pandas as pd
 
 from shoplens.llm import decontamination as d
@@ -55,7 +56,7 @@ def test_planted_leaks_are_found_and_clean_texts_left(spark):
 
 def test_paraphrases_need_the_answer():
     text = "what is the tallest hill in the old county of stone? it is long barrow hill"
-    item = d._items(pd.DataFrame({"item_id": [1], "text": [text]}))[0]
+    item = d._items(pd.DataFrame({"item_id": [1], "text": [text]}), np.ones(d.FEATURES))[0]
     same = "tell me the tallest hill in that old county stone it is long barrow hill"
     assert d.PARAPHRASED <= item.found_in(d.word_hashes(same).tolist()) < 1
     assert item.found_in(d.word_hashes("the tallest hill in the old county it is").tolist()) == 0
