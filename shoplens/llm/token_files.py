@@ -78,19 +78,18 @@ def encode_stream(ids: np.ndarray, codes: np.ndarray, lengths: np.ndarray) -> tu
     return words.astype(">u4").tobytes(), at[::STRIDE]
 
 
-def decode_table(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Id and code length for every value of the next ``MAX_BITS`` bits."""
+def decode_table(lengths: np.ndarray) -> np.ndarray:
+    """For every value of the next ``MAX_BITS`` bits, 32 times the id plus the code's length."""
     codes, used = canonical_codes(lengths), np.flatnonzero(lengths)
     order = used[np.argsort(codes[used] << (MAX_BITS - lengths[used]).astype(np.uint64))]
     repeats = 1 << (MAX_BITS - lengths[order].astype(np.int64))
     spare = (1 << MAX_BITS) - int(repeats.sum())
-    ids = np.concatenate((np.repeat(order, repeats), np.zeros(spare, dtype=np.int64))).astype(np.uint32)
-    return ids, lengths[ids].astype(np.int64)
+    ids = np.concatenate((np.repeat(order, repeats), np.zeros(spare, dtype=np.int64)))
+    return (ids << 5 | lengths[ids]).astype(np.uint32)
 
 
-def decode_stream(stream: bytes, offsets: np.ndarray, total: int, table: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+def decode_stream(stream: bytes, offsets: np.ndarray, total: int, table: np.ndarray) -> np.ndarray:
     """The ``total`` ids of a stream; each stretch between offsets is a column."""
-    by_value, sizes = table
     words = np.frombuffer(stream, dtype=">u4").astype(np.uint64)
     pairs = (words[:-1] << np.uint64(32)) | words[1:] if len(words) else words
     out = np.zeros((STRIDE, len(offsets)), dtype=np.uint32)
@@ -102,8 +101,9 @@ def decode_stream(stream: bytes, offsets: np.ndarray, total: int, table: tuple[n
             break
         shift = (64 - MAX_BITS - (at & 31)).astype(np.uint64)
         value = (pairs[at >> 5] >> shift) & np.uint64((1 << MAX_BITS) - 1)
-        out[step, : len(at)] = by_value[value]
-        at = at + sizes[value]
+        code = table[value]
+        out[step, : len(at)] = code >> 5
+        at = at + (code & 31)
     return out.T.reshape(-1)[:total]
 
 
@@ -124,11 +124,10 @@ def _counts(tokens: DataFrame, vocabulary: str) -> np.ndarray:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = encoder(vocabulary)
-        total = np.zeros(1 << 8 * words.dtype.itemsize if words.dtype.itemsize == 2 else words.tokenizer.get_vocab_size(), np.int64)
+        total = np.zeros(words.tokenizer.get_vocab_size(), dtype=np.int64)
         for batch in batches:
-            for ids in batch["ids"]:
-                found = np.bincount(np.frombuffer(ids, dtype=words.dtype))
-                total[: len(found)] += found
+            found = np.bincount(np.frombuffer(b"".join(batch["ids"]), dtype=words.dtype))
+            total[: len(found)] += found
         used = np.flatnonzero(total)
         yield pd.DataFrame({"token": used, "n": total[used]})
 

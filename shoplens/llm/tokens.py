@@ -60,11 +60,11 @@ class _Words(dict):
 class TextEncoder:
     """Encode texts to little-endian ids, remembering the words seen."""
 
-    def __init__(self, path: str, remember: int = 200_000):
+    def __init__(self, path: str, remember: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.merges = self.tokenizer.model
+        self.tokenize = self.tokenizer.model.tokenize
         small = self.tokenizer.get_vocab_size() <= 1 << 16
         self.dtype, self.kind = np.dtype("<u2" if small else "<u4"), "H" if small else "I"
         self.characters = dict(enumerate(byte_characters()))
@@ -84,20 +84,23 @@ class TextEncoder:
             word = word.lower()
         if not word.isascii():
             word = word.encode().decode("latin-1").translate(self.characters)
-        return array(self.kind, [t.id for t in self.merges.tokenize(space + word)]).tobytes()
+        return array(self.kind, [t.id for t in self.tokenize(space + word)]).tobytes()
 
     def _word(self, word: str) -> bytes:
         """Ids of what stands between two spaces; a leading line feed is its own."""
-        start, space = b"", self.space
+        if word.isalpha() and (word.isascii() or max(word) < "Ā"):
+            return self._letters(word, self.space)
+        if word[-1:] in self.marks and (stem := word[:-1]).isalpha() and (stem.isascii() or max(stem) < "Ā"):
+            return self.words[stem] + self.marks[word[-1]]
+        start, space = b"", " "
         if word[:1] == "\n":
             start, space, word = self.line_end, "", word[1:]
-        if word.isalpha() and max(word) < "Ā":
-            return start + self._letters(word, space)
+            stem, mark = (word[:-1], self.marks[word[-1]]) if word[-1:] in self.marks else (word, b"")
+            if stem.isalpha() and (stem.isascii() or max(stem) < "Ā"):
+                return start + self._letters(stem, "") + mark
         if not word or word[0].isspace() or word[-1].isspace():
             raise _Uneven
-        if word[-1] in self.marks and (stem := word[:-1]).isalpha() and max(stem) < "Ā":
-            return start + self._letters(stem, space) + self.marks[word[-1]]
-        return start + self._whole(word if start or not space else " " + word)
+        return start + self._whole(space + word)
 
     def encode(self, text: str | None) -> bytes:
         """The ids of the whole text; null counts as empty."""
