@@ -149,10 +149,12 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int, k
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = np.append(encode(text), end_id).astype("<u4")
+                own = encode(text)
+                ids = np.append(own, np.array(end_id, dtype=own.dtype))
                 for piece, start in enumerate(range(0, len(ids), capacity)):
-                    part = ids[start : start + capacity].tobytes()
-                    rows.append((doc_id, piece, start, len(part) // 4, crc32(part), part if keep_ids else None))
+                    part = ids[start : start + capacity]
+                    digest = crc32(part.astype("<u4").tobytes())
+                    rows.append((doc_id, piece, start, len(part), digest, part.tobytes() if keep_ids else None))
             out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
             yield out.astype({"doc_id": "Int64"})
 
@@ -167,12 +169,15 @@ def pack_documents(
 
     Returns one row per piece: doc_id, piece (from 0), start (ids of its
     document before it), length, ids_crc32, sequence_id, offset, and with
-    ``keep_ids`` the ids themselves as little-endian 32-bit integers. A null or
+    ``keep_ids`` the ids themselves as little-endian integers, of 16 bits if the
+    vocabulary's ids fit and else of 32. ``ids_crc32`` is always that of 32-bit
+    integers. A null or
     empty text is its end id alone; rows with a null or repeated doc_id are
     packed like any other; an empty table gives an empty result. Columns other
     than doc_id and text are ignored.
     """
-    pieces = staged(token_pieces(docs, vocabulary, capacity, end_id, keep_ids), "pieces")
+    pieces = token_pieces(docs, vocabulary, capacity, end_id, keep_ids)
+    pieces = staged(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # at most `capacity` rows
     firsts, sequences, offsets = _places(plan_sequences(counts, capacity))
 
@@ -184,11 +189,7 @@ def pack_documents(
 
     narrow = numbered(pieces.drop("ids"), ["length"], ["doc_id", "piece", "ids_crc32"], "_number")
     placed = narrow.withColumn("_place", place("length", "_number")).select(*narrow.columns[:-1], "_place.*")
-    placed = placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+    columns = ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
     if not keep_ids:
-        return placed
-    # Repeated documents have equal ids, so any of the equal rows may supply them.
-    key = ["doc_id", "piece", "ids_crc32"]
-    ids = pieces.select(*[F.col(k).alias(f"_{k}") for k in key], "ids").dropDuplicates([f"_{k}" for k in key])
-    same = [placed[k].eqNullSafe(ids[f"_{k}"]) for k in key]
-    return placed.join(ids, same[0] & same[1] & same[2]).select(*placed.columns, "ids")
+        return placed.select(columns)
+    return placed.join(pieces.select("_row", "ids"), "_row").select(*columns, "ids")

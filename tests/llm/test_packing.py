@@ -68,8 +68,8 @@ def test_pieces_fill_places_without_gaps(spark):
     for doc_id, text, *_ in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
         for piece, start in enumerate(range(0, len(ids), 64)):
-            part = np.array(ids[start : start + 64], dtype="<u4").tobytes()
-            whole[(doc_id, piece, start, len(part) // 4, crc32(part), part)] += 1
+            part = np.array(ids[start : start + 64], dtype="<u4")
+            whole[(doc_id, piece, start, len(part), crc32(part.tobytes()), part.astype("<u2").tobytes())] += 1
     assert Counter((r.doc_id, r.piece, r.start, r.length, r.ids_crc32, bytes(r.ids)) for r in got) == whole
     sequences = defaultdict(list)
     for r in got:
