@@ -11,10 +11,11 @@ and the item's answer (its last sentence) word for word, as in a paraphrase.
 
 from __future__ import annotations
 
+import functools
 import re
+import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -28,30 +29,55 @@ RANK = 32  # latent dimensions
 STEP, STEPS = 8, 3  # a passage is three runs of eight words; one starts at every run
 COMMON = 0.2  # words in more than this share of documents carry no weight
 
-NEAR, NEAR_SHORT = 0.72, 0.6  # least cosine of a candidate; lower if the item hardly fills a passage
+NEAR = 0.75  # least cosine of a passage and an item's passage that makes a candidate
+NEAR_RUN = 0.9  # the same for single runs, by which items that hardly fill a passage are found
 TELLING = 0.4  # share of the rarer half of an item's words that must be near it
 COVERED = 0.8  # share of the item's words in order that makes a leak
 PARAPHRASED = 0.5  # the same if the answer is there word for word
 LEAST_WORDS = 8  # shorter items would be found everywhere
 ITEMS = 20_000  # benchmark items handed to the tasks at once
 
-_WORD = re.compile(r"\w+")
+PIECE = 1 << 20  # characters hashed at once
+TELL_BITS = 11  # telling words are screened by this many bits of their hashes
 
+_WORD, _GAP = re.compile(r"\w+"), re.compile(r"\W")
+_MIX = np.uint64(0x9E3779B97F4A7C15)  # odd, from the golden ratio
+_POWERS = np.cumprod(np.full(4096, 0x100000001B3, dtype=np.uint64))
 
-class _Hashes(dict):
-    def __missing__(self, word: str) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        self[word] = value = crc32(word.encode())
-        return value
 
+@functools.cache
+def _word_characters() -> np.ndarray:
+    """For every code point, whether words contain it."""
+    inside = np.zeros(sys.maxunicode + 1, dtype=bool)
+    for found in _WORD.finditer("".join(map(chr, range(len(inside))))):
+        inside[found.start() : found.end()] = True
+    return inside
 
-_HASHES = _Hashes()
+
+def _pieces(text: str) -> Iterator[str]:
+    """The text in pieces of about ``PIECE`` characters, cut between words."""
+    at = 0
+    while at < len(text):
+        gap = _GAP.search(text, at + PIECE)
+        end = gap.start() if gap else len(text)
+        yield text[at:end]
+        at = end
+
+
+def _piece_hashes(text: str) -> np.ndarray:
+    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4")
+    inside = _word_characters()[points]
+    starts = np.flatnonzero(inside & ~np.concatenate(([False], inside[:-1])))
+    if not len(starts):
+        return np.empty(0, np.uint32)
+    place = np.arange(starts[0], len(points)) - np.repeat(starts, np.diff(starts, append=len(points)))
+    letters = (points * inside)[starts[0] :] * _POWERS[place % len(_POWERS)]
+    return (np.add.reduceat(letters, starts - starts[0]) * _MIX >> np.uint64(32)).astype(np.uint32)
 
 
 def word_hashes(text: str | None) -> np.ndarray:
-    words = _WORD.findall((text or "").lower())
-    return np.fromiter(map(_HASHES.__getitem__, words), np.uint32, len(words))
+    """A 32-bit hash of every word, lower-cased: a polynomial in its characters."""
+    return np.concatenate([np.empty(0, np.uint32), *map(_piece_hashes, _pieces((text or "").lower()))])
 
 
 def _passages(words: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -133,8 +159,10 @@ def latent_space(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             scale = np.sqrt(np.add.reduceat(weights[features] ** 2, starts) + 1e-9).astype(np.float32)
             runs = _weighted(features, starts, weights, start) / scale[:, None]
             order = np.argsort(features.astype(np.uint16), kind="stable")
-            run_of = np.searchsorted(starts, order, side="right") - 1
-            own, first = np.unique(features[order], return_index=True)
+            run_of = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(features)))[order]
+            ordered = features[order]
+            first = np.flatnonzero(np.diff(ordered, prepend=-1))
+            own = ordered[first]
             total[own] += np.add.reduceat(runs[run_of], first, axis=0) * weights[own][:, None]
         return total
 
@@ -223,20 +251,49 @@ def leaks(words: Column, benchmark: pd.DataFrame, space: np.ndarray, weights: np
         runs = np.add.reduceat(space[features], starts, axis=0) if len(features) else np.empty((0, RANK), np.float32)
         return np.split(runs, np.cumsum([-(-len(w) // STEP) for w in words])[:-1])
 
-    queries = [_joined_runs(r) for r in runs_of([np.array(i.words, np.uint32) for i in items])] if items else []
+    item_words = [np.array(i.words, np.uint32) for i in items]
+    queries = [_joined_runs(r) for r in runs_of(item_words)] if items else []
     owner = np.repeat(np.arange(len(items)), [len(q) for q in queries])
     wanted = _unit(np.concatenate(queries)).T if items else np.empty((RANK, 0), np.float32)
-    short = np.array([len(i.words) < STEP * (STEPS + 1) for i in items], dtype=bool)
-    near = np.where(short[owner], NEAR_SHORT, NEAR).astype(np.float32)
 
-    def search(words: np.ndarray, passages: np.ndarray) -> dict[int, float]:
+    # Every run of a short item, so that one of them meets a run of its copy.
+    short = [i for i, own in enumerate(item_words) if len(own) < STEP * (STEPS + 1)]
+    single = [np.lib.stride_tricks.sliding_window_view(item_words[i] % FEATURES, STEP) for i in short]
+    run_owner = np.repeat(np.array(short, np.int64), [len(x) for x in single])
+    wanted_runs = _unit(space[np.concatenate(single)].sum(axis=1)).T if short else np.empty((RANK, 0), np.float32)
+
+    # A candidate is compared word by word only if enough telling words stand
+    # around it. Counting hash buckets, with repeats, never counts too few.
+    tells = np.zeros((len(items), 1 << TELL_BITS), dtype=np.uint8)
+    for row, item in zip(tells, items, strict=True):
+        row[[w >> 32 - TELL_BITS for w in item.telling]] = 1
+    needed = np.array([TELLING * len(i.telling) for i in items])
+    reach = np.array([-(-len(i.words) // STEP) for i in items], dtype=np.int64)
+
+    def told(words: np.ndarray, passage: np.ndarray, item: np.ndarray) -> np.ndarray:
+        """Whether the runs around each passage hold enough of the item's telling words."""
+        own, row = np.unique(item, return_inverse=True)
+        first = max(0, passage.min() - reach[own].max())
+        part = words[first * STEP : (passage.max() + STEPS + reach[own].max()) * STEP] >> np.uint32(32 - TELL_BITS)
+        runs = np.add.reduceat(tells[own[:, None], part], np.arange(0, len(part), STEP), axis=1)
+        sums = np.concatenate((np.zeros((len(own), 1), np.int64), np.cumsum(runs, axis=1)), axis=1)
+        end = np.minimum(passage + STEPS + reach[item] - first, runs.shape[1])
+        return sums[row, end] - sums[row, np.maximum(passage - reach[item] - first, 0)] >= needed[item]
+
+    def search(words: np.ndarray, runs: np.ndarray) -> dict[int, float]:
         found: dict[int, float] = {}
-        for first in range(0, len(passages), 4096):
-            close = passages[first : first + 4096] @ wanted >= near
-            for passage, query in zip(*np.nonzero(close), strict=True) if close.any() else ():
-                item = items[owner[query]]
-                at, reach = (first + passage) * STEP, len(item.words)
-                around = words[max(0, at - reach) : at + STEP * STEPS + reach].tolist()
+        passages, runs = _unit(_joined_runs(runs)), _unit(runs)
+        for first in range(0, len(runs), 512):
+            close = np.flatnonzero(passages[first : first + 512] @ wanted >= NEAR)
+            alone = np.flatnonzero(runs[first : first + 512] @ wanted_runs >= NEAR_RUN)
+            if not len(close) + len(alone):
+                continue
+            passage = np.concatenate((close // len(owner), alone // max(1, len(run_owner)))) + first
+            owners = np.concatenate((owner[close % len(owner)], run_owner[alone % max(1, len(run_owner))]))
+            kept = told(words, passage, owners)
+            for at, i in dict.fromkeys(zip((passage[kept] * STEP).tolist(), owners[kept].tolist(), strict=True)):
+                item, size = items[i], len(items[i].words)
+                around = words[max(0, at - size) : at + STEP * STEPS + size].tolist()
                 if found.get(item.item_id, 0) < 1 and (share := item.found_in(around)):
                     found[item.item_id] = max(share, found.get(item.item_id, 0))
         return found
@@ -247,7 +304,7 @@ def leaks(words: Column, benchmark: pd.DataFrame, space: np.ndarray, weights: np
         for i in range(0, len(texts), 128):
             words = [np.frombuffer(t, dtype="<u4") for t in texts.iloc[i : i + 128]]
             for own, runs in zip(words, runs_of(words), strict=True):
-                found = search(own, _unit(_joined_runs(runs))) if len(own) and items else {}
+                found = search(own, runs) if len(own) and items else {}
                 out.append([{"item_id": k, "similarity": v} for k, v in sorted(found.items())])
         return pd.Series(out, dtype=object)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pandas as pd
@@ -60,3 +61,16 @@ def test_paraphrases_need_the_answer():
     same = "tell me the tallest hill in that old county stone it is long barrow hill"
     assert d.PARAPHRASED <= item.found_in(d.word_hashes(same).tolist()) < 1
     assert item.found_in(d.word_hashes("the tallest hill in the old county it is").tolist()) == 0
+
+
+def test_word_hashes_depend_on_the_word_alone():
+    import numpy as np
+
+    text = "Über den Wörtern: word_1 steht " + "x" * 5000 + " (word_1) ÜBER 𝔘𝔫 " + "w " * 3
+    words = re.findall(r"\w+", text.lower())
+    hashes = d.word_hashes(text).tolist()
+    assert len(hashes) == len(words)
+    assert len(set(hashes)) == len(set(words)) == len(set(zip(words, hashes, strict=True)))
+    long = "ab cd\n" * 400_000  # longer than one piece
+    assert np.array_equal(d.word_hashes(long), np.tile(d.word_hashes("ab cd"), 400_000))
+    assert len(d.word_hashes(None)) == len(d.word_hashes(" ... ")) == 0
