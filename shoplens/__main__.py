@@ -1,7 +1,7 @@
 """Run one shoplens job from the command line.
 
     python -m shoplens --list
-    python -m shoplens <job> <folder> [--output PATH] [--format parquet|csv] [--master local[8]]
+    python -m shoplens <job> <folder> [--root PATH] [--output PATH] [--format parquet|csv] [--master local[8]]
 
 Without ``--output`` the first rows are printed. Jobs are looked up by name
 in the ``shoplens.jobs`` modules.
@@ -44,6 +44,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?")
     parser.add_argument("folder", nargs="?")
     parser.add_argument("--list", action="store_true", help="list the jobs")
+    parser.add_argument("--root", help="where a job that writes keeps its tables from run to run")
     parser.add_argument("--output", help="write the result here instead of printing it")
     parser.add_argument("--format", default="parquet", choices=("parquet", "csv"))
     parser.add_argument("--master", help="Spark master, e.g. local[8]; default from the environment")
@@ -54,8 +55,11 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if not args.job or not args.folder:
         parser.error("a job and a folder are required")
+    job = find_job(args.job)
+    if args.root and "root" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} takes no --root")
     spark = get_session(args.master)
-    df = find_job(args.job)(spark, args.folder)
+    df = job(spark, args.folder, **({"root": args.root} if args.root else {}))
     if args.output:
         writer = df.write.mode("errorifexists")
         (writer.option("header", True).csv(args.output) if args.format == "csv" else writer.parquet(args.output))

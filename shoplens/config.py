@@ -123,6 +123,8 @@ class ModelConfig:
     nodes at once; ``partitions`` is fixed because row order decides the trees'
     samples; ``cache_node_ids`` keeps each row's node per tree (and
     checkpoints it periodically) instead of re-walking the trees every pass.
+    With ``seed_single_class``, labels that are all alike get a seeded
+    ``seed_fraction`` of positives, so that a model can be trained at all.
     """
 
     label_days: int = 7
@@ -134,6 +136,7 @@ class ModelConfig:
     max_bins: int = 64
     feature_subset: str = "sqrt"
     top_k: int = 10
+    seed_single_class: bool = False
     seed_fraction: float = 0.1
     max_memory_mb: int = 1024
     cache_node_ids: bool = True

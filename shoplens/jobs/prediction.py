@@ -70,7 +70,12 @@ def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _split_matrix(spark: SparkSession, folder: str, config: ModelConfig) -> DataFrame:
-    matrix = training_matrix(spark, folder)
+    stored, _ = _inputs(spark, folder)
+    labels = purchase_labels(spark, folder)
+    if config.seed_single_class:
+        # Another seed than the split's, whose smallest hashes are all test users.
+        labels = lab.seed_positive_labels(labels, config.seed + 1, config.seed_fraction)
+    matrix = lab.training_matrix(stored, labels)
     return matrix.withColumn("split", lab.split_column(F.col("user_id"), config))
 
 
@@ -100,9 +105,9 @@ def train_purchase_model(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "position int, feature string, importance double")
 
 
-def score_all_users(spark: SparkSession, folder: str) -> DataFrame:
+def score_all_users(spark: SparkSession, folder: str, config: ModelConfig = DEFAULT_MODEL) -> DataFrame:
     """Prediction and purchase probability for every stored user."""
-    return _model(spark, folder).score(training_matrix(spark, folder))
+    return _model(spark, folder, config).score(training_matrix(spark, folder))
 
 
 def _scored_test(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,18 +144,19 @@ def _export_top(spark: SparkSession, folder: str, path: str, scores: DataFrame |
     return read_csv(spark, path, EXPORT_SCHEMA)
 
 
-def predict_purchases(spark: SparkSession, folder: str) -> DataFrame:
+def predict_purchases(spark: SparkSession, folder: str, config: ModelConfig = DEFAULT_MODEL) -> DataFrame:
     """Label, train, evaluate, score everyone and export the top ten.
 
     Under one run folder: every stored user's score (written once and read
     back for the rest), the classification report and confusion matrix of
     the test users, and the top-ten CSV. Returns the exported ranking as read
-    back from its CSV file.
+    back from its CSV file. Where all users have the same label no model can be
+    fitted, unless ``config.seed_single_class`` marks a seeded tenth as buyers.
     """
     root = run_folder(spark, "predict_purchases")
-    score_all_users(spark, folder).write.parquet(f"{root}/scores")
+    score_all_users(spark, folder, config).write.parquet(f"{root}/scores")
     scores = spark.read.parquet(f"{root}/scores")
-    matrix = _split_matrix(spark, folder, DEFAULT_MODEL)
+    matrix = _split_matrix(spark, folder, config)
     test = matrix.filter(F.col("split") == "test").select("user_id", "label").join(scores, "user_id")
     mdl.classification_report(test).write.parquet(f"{root}/classification_report")
     mdl.confusion_matrix(test).write.parquet(f"{root}/confusion_matrix")

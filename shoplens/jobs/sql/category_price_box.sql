@@ -20,8 +20,8 @@ members AS (
 ),
 q AS (
   SELECT category_code, count(*)::BIGINT AS products,
-         round(quantile_cont(price, 0.25), 6) AS q1, round(quantile_cont(price, 0.5), 6) AS median,
-         round(quantile_cont(price, 0.75), 6) AS q3
+         quantile_cont(price, 0.25) AS q1, quantile_cont(price, 0.5) AS median,
+         quantile_cont(price, 0.75) AS q3
   FROM members GROUP BY 1
 )
 SELECT q.category_code, q.products, q.q1, q.median, q.q3,

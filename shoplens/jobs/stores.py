@@ -1,8 +1,9 @@
 """Jobs over the stored feature tables: reports, upserts and refreshes.
 
-Upsert jobs merge a fresh build into the stored table given in the folder
-and commit the result as a new version of a store under a fresh run folder;
-they return the committed version as read back by a reader.
+Upsert jobs merge a fresh build into a store and commit the result as a new
+version, which they return as read back by a reader. ``root`` names the folder
+of the store; its first version starts from the stored table in ``folder``, each
+later one from the newest before it. Without ``root`` a fresh folder is taken.
 """
 
 from __future__ import annotations
@@ -68,44 +69,51 @@ def spend_density_curve(spark: SparkSession, folder: str) -> DataFrame:
     return stored.spend_density_curve(stored_users(spark, folder))
 
 
-def _upsert(spark: SparkSession, name: str, keys, schema, prior: DataFrame, build: DataFrame, now) -> DataFrame:
-    store = VersionedStore(spark, run_folder(spark, name), keys, schema)
-    store.upsert(build, now, base=prior)
+def _store(spark: SparkSession, name: str, keys, schema, root: str | None) -> VersionedStore:
+    return VersionedStore(spark, root or run_folder(spark, name), keys, schema)
+
+
+def _current(store: VersionedStore, prior: DataFrame) -> DataFrame:
+    """The store's newest version, or ``prior`` while it has none."""
+    version = store.latest_version()
+    return store.read(version) if version else prior
+
+
+def _upsert(store: VersionedStore, prior: DataFrame, build: DataFrame, now) -> DataFrame:
+    store.upsert(build, now, base=_current(store, prior))
     return store.read()
 
 
-def upsert_user_features(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_user_features(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Merge a fresh user build into the stored user table; new version."""
     now = run_timestamp()
     build = users.user_features(feature_events(spark, folder), now)
-    return _upsert(spark, "user_features", USER_KEY, USER_FEATURES_SCHEMA, stored_users(spark, folder), build, now)
+    store = _store(spark, "user_features", USER_KEY, USER_FEATURES_SCHEMA, root)
+    return _upsert(store, stored_users(spark, folder), build, now)
 
 
-def upsert_product_features(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_product_features(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Merge a fresh product build into the stored product table; new version."""
     now = run_timestamp()
     build = products.product_features(feature_events(spark, folder), now)
-    prior = read_table(spark, folder, PRODUCT_STORE)
-    return _upsert(spark, "product_features", PRODUCT_KEY, PRODUCT_FEATURES_SCHEMA, prior, build, now)
+    store = _store(spark, "product_features", PRODUCT_KEY, PRODUCT_FEATURES_SCHEMA, root)
+    return _upsert(store, read_table(spark, folder, PRODUCT_STORE), build, now)
 
 
-def upsert_interaction_features(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_interaction_features(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Merge a fresh interaction build into the stored interaction table."""
     now = run_timestamp()
     build = interactions.interaction_features(feature_events(spark, folder), now)
-    prior = read_table(spark, folder, INTERACTION_STORE)
-    return _upsert(
-        spark, "interaction_features", INTERACTION_KEY, INTERACTION_FEATURES_SCHEMA, prior, build, now
-    )
+    store = _store(spark, "interaction_features", INTERACTION_KEY, INTERACTION_FEATURES_SCHEMA, root)
+    return _upsert(store, read_table(spark, folder, INTERACTION_STORE), build, now)
 
 
-def incremental_feature_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def incremental_feature_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Recompute only users with newer events (or none stored) and merge."""
     now = run_timestamp()
-    prior = stored_users(spark, folder)
-    merged = refresh.incremental_user_refresh(feature_events(spark, folder), prior, now)
-    store = VersionedStore(spark, run_folder(spark, "user_features"), USER_KEY, USER_FEATURES_SCHEMA)
-    store.commit(merged, now)
+    store = _store(spark, "user_features", USER_KEY, USER_FEATURES_SCHEMA, root)
+    current = _current(store, stored_users(spark, folder))
+    store.commit(refresh.incremental_user_refresh(feature_events(spark, folder), current, now), now)
     return store.read()
 
 

@@ -18,8 +18,6 @@ from shoplens.functions.rates import conversion_rate
 from shoplens.operators.filters import is_type
 from shoplens.operators.ranking import top_k
 
-QUARTILE_DECIMALS = 6
-
 ATTRIBUTE_COLUMNS = ("product_id", "category_id", "category_code", "brand", "price")
 
 PRODUCT_COLUMNS = (
@@ -49,7 +47,9 @@ def product_activity(events: DataFrame) -> DataFrame:
 
     - counts and the latest attributes: ties at the latest time go to the
       greatest (category_id, category_code, brand), NULL lowest and text by
-      code point, which is exactly struct ordering;
+      code point, which is exactly struct ordering. Spark sorts the input of
+      such a maximum, so events are first hashed down to one row per product
+      and attributes;
     - the exact median from (product, price) frequencies, so the percentile
       buffer holds one entry per distinct price and the hot product sends one
       partial row per task and price;
@@ -59,12 +59,15 @@ def product_activity(events: DataFrame) -> DataFrame:
     aggregate Spark's distinct rewrite would keep a percentile buffer per
     (product, user) pair.
     """
-    latest = F.max(F.struct("event_time", "category_id", "category_code", "brand"))
-    counts = events.groupBy("product_id").agg(
+    by_attributes = events.groupBy("product_id", "category_id", "category_code", "brand").agg(
+        F.max("event_time").alias("event_time"),
         _count_if(is_type(VIEW)).alias("view_count"),
         _count_if(is_type(CART)).alias("cart_count"),
         _count_if(is_type(PURCHASE)).alias("purchase_count"),
-        latest.alias("latest"),
+    )
+    counts = by_attributes.groupBy("product_id").agg(
+        *[F.sum(c).alias(c) for c in ("view_count", "cart_count", "purchase_count")],
+        F.max(F.struct("event_time", "category_id", "category_code", "brand")).alias("latest"),
     )
     price_counts = (
         events.filter(F.col("price").isNotNull())
@@ -205,14 +208,12 @@ def category_price_box(members: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("products"),
         F.percentile("price", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
     )
-    # Interpolated quartiles of cent prices have at most four decimals;
-    # rounding to six removes the binary noise of the interpolation only.
     stats = quartiles.select(
         "category_code",
         "products",
-        F.round(F.col("q")[0], QUARTILE_DECIMALS).alias("q1"),
-        F.round(F.col("q")[1], QUARTILE_DECIMALS).alias("median"),
-        F.round(F.col("q")[2], QUARTILE_DECIMALS).alias("q3"),
+        F.col("q")[0].alias("q1"),
+        F.col("q")[1].alias("median"),
+        F.col("q")[2].alias("q3"),
     ).withColumn("iqr", F.col("q3") - F.col("q1"))
     low_fence = F.col("q1") - 1.5 * F.col("iqr")
     high_fence = F.col("q3") + 1.5 * F.col("iqr")

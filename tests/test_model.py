@@ -128,3 +128,12 @@ def test_fixed_anchor_model_beats_chance(spark, sf001):
     labels = prediction.fixed_anchor_labels(spark, sf001)
     test = scored.filter("split = 'test'").join(labels, "user_id")
     assert mdl.roc_auc(test) > 0.5
+
+
+def test_prediction_can_seed_labels_that_are_all_alike(spark, sf0001, monkeypatch):
+    alike = lambda spark, folder: prediction.train_test_split(spark, folder).select("user_id", F.lit(0).alias("label"))
+    monkeypatch.setattr(prediction, "purchase_labels", alike)
+    plain, seeded = ModelConfig(num_trees=5), ModelConfig(num_trees=5, seed_single_class=True)
+    top = lambda config: [r.purchase_probability for r in prediction.predict_purchases(spark, sf0001, config).collect()]
+    assert top(plain) == [0.0] * 10
+    assert max(top(seeded)) > 0

@@ -6,6 +6,8 @@ from __future__ import annotations
 import pytest
 
 from shoplens.jobs import approximate, features, prediction, reports, stores
+from shoplens.plans import products
+from shoplens.sources.tables import read_events
 
 PLAN_JOBS = [
     features.user_activity_metrics,
@@ -99,3 +101,13 @@ def test_cutoff_prunes_date_partitions(spark, sf0001, scratch):
     assert "PartitionFilters: [isnotnull(event_date" in plan and "event_date#" in plan
     direct = user_activity(since(read_events(spark, sf0001), __import__("datetime").datetime(2019, 11, 1)))
     assert sorted(map(tuple, df.collect())) == sorted(map(tuple, direct.collect()))
+
+
+def test_product_build_hashes_the_log_before_sorting(spark, sf0001):
+    plan = products.product_activity(read_events(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    scans = [i for i, line in enumerate(lines) if "FileScan" in line]
+    assert scans
+    for i in scans:
+        above = next(line for line in reversed(lines[:i]) if "Aggregate" in line or " Sort " in line)
+        assert "HashAggregate" in above
