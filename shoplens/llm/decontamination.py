@@ -27,7 +27,6 @@ from shoplens.llm.common import staged
 FEATURES = 1 << 15  # hashed words
 RANK = 32  # latent dimensions
 STEP, STEPS = 8, 3  # a passage is three runs of eight words; one starts at every run
-COMMON = 0.2  # words in more than this share of documents carry no weight
 
 NEAR = 0.75  # least cosine of a passage and an item's passage that makes a candidate
 NEAR_RUN = 0.9  # the same for single runs, by which items that hardly fill a passage are found
@@ -94,39 +93,41 @@ def _weighted(features: np.ndarray, starts: np.ndarray, weights: np.ndarray, bas
     return runs / np.sqrt(np.add.reduceat(weights[features] ** 2, starts) + 1e-9)[:, None].astype(np.float32)
 
 
-def _batches(batches: Iterator[pd.DataFrame], weights: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Passages of the words that carry weight."""
+def _batches(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Passages of many texts at once."""
     for batch in batches:
         for i in range(0, len(batch), 256):
-            texts = (np.frombuffer(w, dtype="<u4") % FEATURES for w in batch["words"].iloc[i : i + 256])
-            features, starts = _passages([t[weights[t] > 0] for t in texts])
+            features, starts = _passages([np.frombuffer(w, dtype="<u4") for w in batch["words"].iloc[i : i + 256]])
             if len(features):
                 yield features, starts
 
 
 def _idf(words: DataFrame) -> np.ndarray:
-    """Weight of each hashed word, from the number of documents that have it."""
+    """Weight of each hashed word, from the number of runs of ``STEP`` words for each time it stands.
+
+    Every weight is positive: the words of a passage that many documents share,
+    or that long documents all hold, must still tell that passage from others.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(FEATURES + 1, dtype=np.int64)
+        total = np.zeros(FEATURES, dtype=np.int64)
         for batch in batches:
-            for text in batch["words"]:
-                total[np.unique(np.frombuffer(text, dtype="<u4") % FEATURES)] += 1
-            total[-1] += len(batch)
-        yield pd.DataFrame({"feature": np.arange(FEATURES + 1), "n": total})
+            for i in range(0, len(batch), 256):
+                joined = np.frombuffer(b"".join(batch["words"].iloc[i : i + 256]), dtype="<u4")
+                total += np.bincount(joined % FEATURES, minlength=FEATURES)
+        yield pd.DataFrame({"feature": np.arange(FEATURES), "n": total})
 
     found = words.mapInPandas(count, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(FEATURES + 1)
+    counts = np.zeros(FEATURES)
     counts[found["feature"].to_numpy(np.int64)] = found["n"]
-    share = counts[:-1] / max(1, counts[-1])
-    return np.where(share > COMMON, 0, np.log(1 / np.maximum(share, 1 / max(1, counts[-1])))).astype(np.float32)
+    return np.log1p(max(1, counts.sum()) / STEP / np.maximum(counts, 1)).astype(np.float32)
 
 
-def _sums(words: DataFrame, run: Callable, weights: np.ndarray, rows: int) -> np.ndarray:
+def _sums(words: DataFrame, run: Callable, rows: int) -> np.ndarray:
     """Sum over all tasks of the matrix (``rows`` by ``RANK``) that ``run`` makes of a task's rows."""
 
     def part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = run(_batches(batches, weights))
+        total = run(_batches(batches))
         yield pd.DataFrame(total, columns=[f"c{i}" for i in range(RANK)]).assign(row=np.arange(rows))
 
     columns = [f"c{i}" for i in range(RANK)]
@@ -166,7 +167,7 @@ def latent_space(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             total[own] += np.add.reduceat(runs[run_of], first, axis=0) * weights[own][:, None]
         return total
 
-    basis, _ = np.linalg.qr(_sums(words, sketch, weights, FEATURES))
+    basis, _ = np.linalg.qr(_sums(words, sketch, FEATURES))
     ranged = (weights[:, None] * basis).astype(np.float32)
 
     def squares(batches: Iterator[tuple]) -> np.ndarray:
@@ -176,7 +177,7 @@ def latent_space(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             total += runs.T @ runs
         return total
 
-    values, turns = np.linalg.eigh(_sums(words, squares, weights, RANK))
+    values, turns = np.linalg.eigh(_sums(words, squares, RANK))
     return (ranged @ (turns / np.sqrt(np.maximum(values, 1e-6 * values.max() + 1e-12)))).astype(np.float32), weights
 
 

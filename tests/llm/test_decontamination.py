@@ -55,6 +55,20 @@ def test_planted_leaks_are_found_and_clean_texts_left(spark):
     assert d.benchmark_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_an_item_in_a_third_of_the_documents_is_found_in_all(spark):
+    rng = random.Random(6)
+    vocabulary = ["".join(rng.choice("abcdefghij") for _ in range(6)) for _ in range(3000)]
+    item = rng.sample(vocabulary, 40)
+    rows = []
+    for i in range(150):
+        words = rng.choices(vocabulary, k=rng.randrange(20, 200))
+        at = rng.randrange(len(words))
+        rows.append((i, " ".join(words[:at] + item * (i % 3 == 0) + words[at:])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    assert {r.doc_id for r in d.benchmark_leaks(docs, benchmark).collect()} == set(range(0, 150, 3))
+
+
 def test_paraphrases_need_the_answer():
     text = "what is the tallest hill in the old county of stone? it is long barrow hill"
     item = d._items(pd.DataFrame({"item_id": [1], "text": [text]}), np.ones(d.FEATURES))[0]
