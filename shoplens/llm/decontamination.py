@@ -3,8 +3,9 @@
 Documents are cut into passages, and passages become TF-IDF vectors over hashed
 words. A randomised singular value decomposition of all passages of the corpus,
 computed in two passes over them, gives a latent space of a few dozen
-dimensions. Passages close to a benchmark item there are candidates; the words
-around them are then compared with the item's in order. A document leaks an item
+dimensions. Passages close to a benchmark item there are candidates, and so are
+those that hold an item's answer, since a paraphrase may share few other words;
+the words around them are then compared with the item's in order. A document leaks an item
 if their longest common subsequence covers most of the item, or about half of it
 and the item's answer (its last sentence) word for word, as in a paraphrase.
 """
@@ -28,9 +29,9 @@ FEATURES = 1 << 15  # hashed words
 RANK = 32  # latent dimensions
 STEP, STEPS = 8, 3  # a passage is three runs of eight words; one starts at every run
 
-NEAR = 0.75  # least cosine of a passage and an item's passage that makes a candidate
+NEAR = 0.4  # least cosine of a passage and an item's that makes a candidate; finds copies with a fifth of the words changed
 NEAR_RUN = 0.9  # the same for single runs, by which items that hardly fill a passage are found
-TELLING = 0.4  # share of the rarer half of an item's words that must be near it
+TELLING = 3.0  # least weight of the words by which candidates are screened: in one of 20 runs
 COVERED = 0.8  # share of the item's words in order that makes a leak
 PARAPHRASED = 0.5  # the same if the answer is there word for word
 LEAST_WORDS = 8  # shorter items would be found everywhere
@@ -198,7 +199,6 @@ class _Item:
     item_id: int
     words: list[int]
     answer: list[int]
-    telling: frozenset[int] = frozenset()
 
     def __post_init__(self) -> None:
         self.positions: dict[int, int] = {}
@@ -208,8 +208,6 @@ class _Item:
     def found_in(self, words: list[int]) -> float:
         """Share of the item covered by ``words`` in order if it is a leak, else 0."""
         size = len(self.words)
-        if len(self.telling.intersection(words)) < TELLING * len(self.telling):
-            return 0.0
         share = common_subsequence(self.positions, size, words) / size
         if share < COVERED and (share < PARAPHRASED or not self._answered(words)):
             return 0.0
@@ -220,15 +218,13 @@ class _Item:
         return 2 < n < len(self.words) and any(words[i : i + n] == self.answer for i in range(len(words) - n + 1))
 
 
-def _items(benchmark: pd.DataFrame, weights: np.ndarray) -> list[_Item]:
+def _items(benchmark: pd.DataFrame) -> list[_Item]:
     items = []
     for item_id, text in zip(benchmark["item_id"], benchmark["text"], strict=True):
         sentences = [s for s in re.split(r"[.!?\n]+", text or "") if _WORD.search(s)]
         words = word_hashes(text).tolist()
         if len(words) >= LEAST_WORDS and not pd.isna(item_id):
-            rarest = sorted(set(words), key=lambda w: (-weights[w % FEATURES], w))
-            telling = frozenset(rarest[: -(-len(rarest) // 2)])
-            items.append(_Item(int(item_id), words, word_hashes(sentences[-1]).tolist(), telling))
+            items.append(_Item(int(item_id), words, word_hashes(sentences[-1]).tolist()))
     return items
 
 
@@ -245,7 +241,7 @@ def _joined_runs(runs: np.ndarray) -> np.ndarray:
 
 def leaks(words: Column, benchmark: pd.DataFrame, space: np.ndarray, weights: np.ndarray) -> Column:
     """Benchmark items found in a text's hashed words: array of (item_id, similarity)."""
-    items = _items(benchmark, weights)
+    items = _items(benchmark)
 
     def runs_of(words: list[np.ndarray]) -> list[np.ndarray]:
         features, starts = _passages(words)
@@ -263,35 +259,54 @@ def leaks(words: Column, benchmark: pd.DataFrame, space: np.ndarray, weights: np
     run_owner = np.repeat(np.array(short, np.int64), [len(x) for x in single])
     wanted_runs = _unit(space[np.concatenate(single)].sum(axis=1)).T if short else np.empty((RANK, 0), np.float32)
 
-    # A candidate is compared word by word only if enough telling words stand
-    # around it. Counting hash buckets, with repeats, never counts too few.
+    # Passages around the rarest word of an item's answer.
+    answered = np.array([i for i, item in enumerate(items) if 0 < len(item.answer) < len(item.words)], np.int64)
+    keys = np.array([max(items[i].answer, key=lambda w: (weights[w % FEATURES], w)) for i in answered], np.uint32)
+    answered, keys = answered[np.argsort(keys)], np.sort(keys)
+    is_key = np.zeros(1 << 16, dtype=bool)
+    is_key[keys >> 16] = True
+
+    def answers(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = np.flatnonzero(is_key[words >> 16])
+        first = np.searchsorted(keys, words[at])
+        n = np.searchsorted(keys, words[at], "right") - first
+        own = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+        return np.maximum(np.repeat(at, n) // STEP - 1, 0), answered[own]
+
+    # A candidate is compared word by word only if the telling words around it
+    # leave room for a leak: all but the share that a leak may lack must be
+    # there. Counting hash buckets, with repeats, never counts too few.
     tells = np.zeros((len(items), 1 << TELL_BITS), dtype=np.uint8)
-    for row, item in zip(tells, items, strict=True):
-        row[[w >> 32 - TELL_BITS for w in item.telling]] = 1
-    needed = np.array([TELLING * len(i.telling) for i in items])
-    reach = np.array([-(-len(i.words) // STEP) for i in items], dtype=np.int64)
-
-    def told(words: np.ndarray, passage: np.ndarray, item: np.ndarray) -> np.ndarray:
-        """Whether the runs around each passage hold enough of the item's telling words."""
+    telling = [own[weights[own % FEATURES] >= TELLING] for own in item_words]
+    for row, own in zip(tells, telling, strict=True):
+        row[own >> 32 - TELL_BITS] = 1
+    sizes, told_by = np.array([len(w) for w in item_words]), np.array([len(w) for w in telling])
+    reach = -(-sizes // STEP)
+
+    def told(words: np.ndarray, passage: np.ndarray, item: np.ndarray, share: np.ndarray) -> np.ndarray:
+        """Whether the runs around each passage can hold ``share`` of the item's words."""
         own, row = np.unique(item, return_inverse=True)
         first = max(0, passage.min() - reach[own].max())
         part = words[first * STEP : (passage.max() + STEPS + reach[own].max()) * STEP] >> np.uint32(32 - TELL_BITS)
         runs = np.add.reduceat(tells[own[:, None], part], np.arange(0, len(part), STEP), axis=1)
         sums = np.concatenate((np.zeros((len(own), 1), np.int64), np.cumsum(runs, axis=1)), axis=1)
         end = np.minimum(passage + STEPS + reach[item] - first, runs.shape[1])
-        return sums[row, end] - sums[row, np.maximum(passage - reach[item] - first, 0)] >= needed[item]
+        return sums[row, end] - sums[row, np.maximum(passage - reach[item] - first, 0)] >= told_by[item] - (1 - share) * sizes[item] - 1e-6
 
     def search(words: np.ndarray, runs: np.ndarray) -> dict[int, float]:
         found: dict[int, float] = {}
         passages, runs = _unit(_joined_runs(runs)), _unit(runs)
+        replied, replied_owner = answers(words)
         for first in range(0, len(runs), 512):
             close = np.flatnonzero(passages[first : first + 512] @ wanted >= NEAR)
             alone = np.flatnonzero(runs[first : first + 512] @ wanted_runs >= NEAR_RUN)
-            if not len(close) + len(alone):
+            a, b = np.searchsorted(replied, (first, first + 512))
+            if not len(close) + len(alone) + b - a:
                 continue
-            passage = np.concatenate((close // len(owner), alone // max(1, len(run_owner)))) + first
-            owners = np.concatenate((owner[close % len(owner)], run_owner[alone % max(1, len(run_owner))]))
-            kept = told(words, passage, owners)
+            passage = np.concatenate((close // len(owner) + first, alone // max(1, len(run_owner)) + first, replied[a:b]))
+            owners = np.concatenate((owner[close % len(owner)], run_owner[alone % max(1, len(run_owner))], replied_owner[a:b]))
+            share = np.repeat((COVERED, PARAPHRASED), (len(close) + len(alone), b - a))
+            kept = told(words, passage, owners, share)
             for at, i in dict.fromkeys(zip((passage[kept] * STEP).tolist(), owners[kept].tolist(), strict=True)):
                 item, size = items[i], len(items[i].words)
                 around = words[max(0, at - size) : at + STEP * STEPS + size].tolist()

@@ -69,9 +69,30 @@ def test_an_item_in_a_third_of_the_documents_is_found_in_all(spark):
     assert {r.doc_id for r in d.benchmark_leaks(docs, benchmark).collect()} == set(range(0, 150, 3))
 
 
+def planted_paraphrases(spark, answer_words: int) -> tuple:
+    """Made-up texts holding items with half the words changed and the answer kept."""
+    rng = random.Random(8)
+    vocabulary = ["".join(rng.choice("abcdefghij") for _ in range(6)) for _ in range(3000)]
+    items, rows = [rng.sample(vocabulary, 40) for _ in range(30)], []
+    for i in range(120):
+        copy = list(items[i % 30])
+        for k in rng.sample(range(40 - answer_words), 19):
+            copy[k] = rng.choice(vocabulary)
+        words = rng.choices(vocabulary, k=rng.randrange(20, 200))
+        at = rng.randrange(len(words))
+        rows.append((i, " ".join(words[:at] + copy * (i < 60) + words[at:])))
+    texts = [(i, f"{' '.join(w[:-answer_words])}? {' '.join(w[-answer_words:])}.") for i, w in enumerate(items)]
+    return spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(texts, "item_id long, text string")
+
+
+def test_planted_paraphrases_are_found(spark):
+    found = d.benchmark_leaks(*planted_paraphrases(spark, 4)).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i % 30) for i in range(60)}
+
+
 def test_paraphrases_need_the_answer():
     text = "what is the tallest hill in the old county of stone? it is long barrow hill"
-    item = d._items(pd.DataFrame({"item_id": [1], "text": [text]}), np.ones(d.FEATURES))[0]
+    item = d._items(pd.DataFrame({"item_id": [1], "text": [text]}))[0]
     same = "tell me the tallest hill in that old county stone it is long barrow hill"
     assert d.PARAPHRASED <= item.found_in(d.word_hashes(same).tolist()) < 1
     assert item.found_in(d.word_hashes("the tallest hill in the old county it is").tolist()) == 0
