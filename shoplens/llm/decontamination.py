@@ -34,6 +34,7 @@ NEAR_RUN = 0.9  # the same for single runs, by which items that hardly fill a pa
 TELLING = 3.0  # least weight of the words by which candidates are screened: in one of 20 runs
 COVERED = 0.8  # share of the item's words in order that makes a leak
 PARAPHRASED = 0.5  # the same if the answer is there word for word
+SHORT_ANSWER = 2  # words; such an answer may stand anywhere by chance
 LEAST_WORDS = 8  # shorter items would be found everywhere
 ITEMS = 20_000  # benchmark items handed to the tasks at once
 
@@ -214,8 +215,15 @@ class _Item:
         return share
 
     def _answered(self, words: list[int]) -> bool:
-        n = len(self.answer)
-        return 2 < n < len(self.words) and any(words[i : i + n] == self.answer for i in range(len(words) - n + 1))
+        """Whether the answer is there; one of few words only counts beside the rest of the paraphrase."""
+        n, size = len(self.answer), len(self.words)
+        places = (i for i in range(len(words) - n + 1) if words[i : i + n] == self.answer) if 0 < n < size else ()
+        return any(
+            n > SHORT_ANSWER
+            or common_subsequence(self.positions, size, words[max(0, i + n - size) : i + n]) >= PARAPHRASED * size
+            or common_subsequence(self.positions, size, words[i : i + size]) >= PARAPHRASED * size
+            for i in places
+        )
 
 
 def _items(benchmark: pd.DataFrame) -> list[_Item]:

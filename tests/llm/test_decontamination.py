@@ -90,6 +90,18 @@ def test_planted_paraphrases_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(i, i % 30) for i in range(60)}
 
 
+def test_paraphrases_with_an_answer_of_one_word_are_found(spark):
+    found = d.benchmark_leaks(*planted_paraphrases(spark, 1)).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i % 30) for i in range(60)}
+
+
+def test_short_answers_count_only_beside_the_paraphrase():
+    item = d._items(pd.DataFrame({"item_id": [1], "text": ["which old hill is the tallest in all of stone county? barrow"]}))[0]
+    near, far = "the old hill that is tallest in stone county barrow", "the old hill that is tallest in stone county " + "so on " * 9 + "barrow"
+    assert item.found_in(d.word_hashes(near).tolist()) >= d.PARAPHRASED
+    assert item.found_in(d.word_hashes(far).tolist()) == 0
+
+
 def test_paraphrases_need_the_answer():
     text = "what is the tallest hill in the old county of stone? it is long barrow hill"
     item = d._items(pd.DataFrame({"item_id": [1], "text": [text]}))[0]
