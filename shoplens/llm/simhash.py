@@ -207,11 +207,15 @@ def near_duplicate_groups(
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest id.
+    """One row of each near-duplicate group: the one with the smallest id.
 
-    All columns stay. Rows that repeat an id count as one document, of which
-    one row stays; rows with a null id stay only if their group has no other.
+    All columns stay. Only the texts decide which rows are duplicates: rows
+    with different texts stay, also if they repeat an id or have none. A row
+    with a null id is kept only if its group has no other.
     """
-    groups = near_duplicate_groups(docs.select("doc_id", "text"), shingle_words=shingle_words, max_bits=max_bits)
-    kept = groups.filter("doc_id <=> component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]), "left_semi").dropDuplicates(["doc_id"])
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", F.monotonically_increasing_id().alias("row_key"))
+    keyed = staged(docs.select(order.alias("key"), F.struct("*").alias("row")), "keyed")
+    texts = keyed.select("key", F.col("row.text").alias("text"))
+    groups = near_duplicate_groups(texts, "key", "text", shingle_words=shingle_words, max_bits=max_bits)
+    kept = groups.filter("key <=> component_id").select(F.col("key.row_key").alias("kept"))
+    return keyed.join(kept, keyed["key.row_key"] == kept["kept"], "left_semi").select("row.*")

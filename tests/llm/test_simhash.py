@@ -76,3 +76,10 @@ def test_empty_table_and_null_ids(spark):
     docs = spark.createDataFrame([(None, "same text here"), (4, "same text here"), (None, "a b c d e f")], "doc_id long, text string")
     assert sorted(str(r.component_id) for r in simhash.near_duplicate_groups(docs).collect()) == ["4", "4", "None"]
     assert sorted(str(r.doc_id) for r in simhash.without_near_duplicates(docs).collect()) == ["4", "None"]
+
+
+def test_different_texts_stay_without_ids_and_under_a_repeated_id(spark):
+    texts = [" ".join(f"{word}{i}" for i in range(30)) for word in ("ash", "birch", "cedar", "elm", "fir", "oak")]
+    rows = [(None, t) for t in texts[:4] * 2] + [(7, t) for t in texts[3:]]
+    kept = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == [(t, None if i < 3 else 7) for i, t in enumerate(texts)]
