@@ -83,7 +83,10 @@ def measures(text: Column, path: str) -> Column:
 
 
 def _bands(measured: DataFrame) -> DataFrame:
-    """Median and quartiles per language, over distinct texts so that copies don't narrow them."""
+    """Median and quartiles per language, over distinct texts so that copies don't narrow them.
+
+    The band of all languages but the ``LANGUAGES`` most common ones has a null language.
+    """
     texts = measured.filter("m.n_tokens > 0").select("lang", "m.n_tokens", "m.chars_per_token", "m.byte_share", "m.entropy").distinct()
     usual = [
         F.percentile_approx("chars_per_token", [0.25, 0.5, 0.75], 1000).alias("chars"),
@@ -91,7 +94,9 @@ def _bands(measured: DataFrame) -> DataFrame:
         F.percentile_approx("entropy", 0.5, 1000).alias("entropy"),
     ]
     common = texts.groupBy("lang").agg(F.count("*").alias("n"), *usual).orderBy(F.desc("n"), "lang").limit(LANGUAGES)
-    return common.select("lang", F.struct("chars", "bytes", "entropy").alias("band"))
+    common = staged(common.select("lang", F.struct("chars", "bytes", "entropy").alias("band")), "bands")
+    rare = texts.join(F.broadcast(common.select("lang")), "lang", "left_anti").agg(*usual)
+    return common.unionByName(rare.select(F.lit(None).cast("string").alias("lang"), F.struct("chars", "bytes", "entropy").alias("band")))
 
 
 def judged(docs: DataFrame, vocabulary: str) -> DataFrame:
@@ -100,9 +105,8 @@ def judged(docs: DataFrame, vocabulary: str) -> DataFrame:
     Returns ``row`` (the row as a struct), ``m`` (its measures), ``base_failed``
     (under ten words, or over a fifth of the words in repeated passages) and
     ``kept``. A null text counts as empty, and so fails; null languages share a
-    band; a language rarer than the ``LANGUAGES`` most common ones has no band
-    and is judged by the counts alone. Repeated rows each keep a row; an empty
-    table gives an empty result.
+    band, and so do all languages rarer than the ``LANGUAGES`` most common ones.
+    Repeated rows each keep a row; an empty table gives an empty result.
     """
     measured = staged(
         docs.select(F.struct("*").alias("row"), F.coalesce("lang", F.lit("")).alias("lang"), measures(F.col("text"), vocabulary).alias("m")),
@@ -118,7 +122,13 @@ def judged(docs: DataFrame, vocabulary: str) -> DataFrame:
         & (F.col("m.entropy") >= ENTROPY_SHARE * F.least("band.entropy", F.log2(F.greatest("m.n_tokens", F.lit(1)))))
     )
     failed = (F.col("m.n_words") < 10) | (100 * F.col("m.n_repeat_words") > 20 * F.col("m.n_words"))
-    with_bands = measured.join(F.broadcast(_bands(measured)), "lang", "left")  # at most LANGUAGES rows
+    bands = staged(_bands(measured), "all-bands")  # at most LANGUAGES + 1 rows
+    shared = bands.filter("lang IS NULL").select(F.col("band").alias("shared"))
+    with_bands = (
+        measured.join(F.broadcast(bands.withColumnRenamed("band", "own")), "lang", "left")
+        .crossJoin(F.broadcast(shared))
+        .withColumn("band", F.coalesce("own", "shared"))
+    )
     return with_bands.select("row", "m", failed.alias("base_failed"), (~failed & F.coalesce(usual, F.lit(True))).alias("kept"))
 
 

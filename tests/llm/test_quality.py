@@ -44,3 +44,15 @@ def test_measures_and_verdicts(spark):
     assert kept.columns == docs.columns
     assert kept.count() == len(good) + 1
     assert quality.good_documents(docs.limit(0), path).count() == 0
+
+
+def test_rare_languages_share_a_band(spark, monkeypatch):
+    monkeypatch.setattr(quality, "LANGUAGES", 1)
+    rng = random.Random(9)
+    common = "the of and in that was for with his they this have from one had word but what some we can out other were all there".split()
+    good = [" ".join(rng.choice(common) for _ in range(100)) for _ in range(60)]
+    garbled = [" ".join(w + "$#%" for w in t.split()) for t in good[:5]]  # made up for the test
+    rows = [(i, t, "en") for i, t in enumerate(good)] + [(100 + i, t, f"en-{i}") for i, t in enumerate(good + garbled)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in quality.good_documents(docs, vocabulary_file("piece_bpe_32k.model")).collect()}
+    assert kept == {*range(60), *range(100, 160)}
