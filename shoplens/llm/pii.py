@@ -31,8 +31,10 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-# Candidates: two or more groups of digits with separators; address-like words.
-_NUMBER = re.compile(r"(?<![0-9A-Za-z])\(?[0-9]{2,8}(?:\)? ?[ ./-] ?\(?[0-9]{2,8}|\) ?[0-9]{2,8})+(?![0-9A-Za-z])")
+# Candidates: groups of digits with separators, or one long group; address-like words.
+_NUMBER = re.compile(
+    r"(?<![0-9A-Za-z])(?:\(?[0-9]{2,8}(?:\)? ?[ ./-] ?\(?[0-9]{2,8}|\) ?[0-9]{2,8})+|[0-9]{7,15})(?![0-9A-Za-z])"
+)
 _WRITTEN = re.compile(
     r"[A-Za-z0-9._%+-]{1,64} ?(?:@|[\[(] ?at ?[\])]| at ) ?[A-Za-z0-9-]{1,63}(?: ?(?:\.|[\[(] ?dot ?[\])]| dot ) ?[A-Za-z0-9-]{2,63}){1,4}"
 )
@@ -80,9 +82,7 @@ def candidates(text: str) -> list[Span]:
     for match in _NUMBER.finditer(text):
         size = len(_digits(match[0]))
         found += [(match.start(), 3, match.end())] * (7 <= size <= 15) + [(match.start(), 2, match.end())] * (12 <= size <= 19)
-    if "@" in text or "dot" in text:
-        found += [(match.start(), 0, match.end()) for match in _WRITTEN.finditer(text)]
-    return found
+    return found + [(match.start(), 0, match.end()) for match in _WRITTEN.finditer(text)]
 
 
 def features(text: str, span: Span) -> list[float]:
@@ -108,7 +108,7 @@ def _examples(seed: int, size: int) -> tuple[list[list[float]], list[int]]:
         return rng.choice((".", "/", " - ")).join(digits[i : i + 4] for i in range(0, 16, 4))
 
     def phone() -> str:
-        return rng.choice(("({0}) {1}-{2}", "{0}-{1}-{2}", "{0}.{1}.{2}", "{0} {1} {2}")).format(number(3), number(3), number(4))
+        return rng.choice(("({0}) {1}-{2}", "{0}-{1}-{2}", "{0}.{1}.{2}", "{0} {1} {2}", "{0}{1}{2}")).format(number(3), number(3), number(4))
 
     def mail() -> str:
         at, dot = rng.choice(((" at ", " dot "), (" [at] ", " [dot] "), ("(at)", "(dot)"), ("[at]", ".")))
@@ -125,6 +125,8 @@ def _examples(seed: int, size: int) -> tuple[list[list[float]], list[int]]:
         (("ISBN ", "model ", "version ", "range ", "the "), lambda: ".".join(number(rng.randrange(2, 6)) for _ in range(3))),
         (("card ", "total ", "code "), lambda: " ".join(number(4) for _ in range(4))),
         (("We met ", "look ", "stay ", "he sat "), lambda: rng.choice(("there at noon dot matrix", "us at the dot com", "me at home dot and"))),
+        (("We met ", "look ", "stay ", "he sat ", "write "), lambda: f"{rng.choice(('us', 'there', 'them', 'again'))} at {rng.choice(('noon', 'home', 'work', 'sea'))}{rng.choice(('. ', '.'))}{rng.choice(('Then', 'The rest', 'So', 'It was'))}"),
+        (("order no. ", "invoice ", "Serial ", "item ", "they sold ", "was ", "the ", "id "), lambda: number(rng.randrange(7, 16))),
         (("the ", "of ", "a table with ", "and "), lambda: " ".join(number(rng.randrange(2, 5)) for _ in range(rng.randrange(2, 6)))),
     ]
     rows, labels = [], []

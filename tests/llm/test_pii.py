@@ -46,6 +46,16 @@ def test_trees_hold_on_unseen_examples():
     assert sum(chosen) >= 0.8 * sum(labels)
 
 
+def test_forms_without_separators_or_dots_in_words():
+    for text, spans in {
+        "Write to ann.lee[at]mail.com": "email:9:28",
+        "tel. 0301234567": "phone:5:15",
+        "We met them at noon. Then we left": "",
+        "They sold 12345678 of them": "",
+    }.items():
+        assert pii._written(pii.added_spans(text, [], pii.fitted())) == spans, text
+
+
 def test_documents(spark):
     texts = [None, "", "Mail a@b.example.com or call (212) 555-0143 now", "order 12-345-678 of 2021", "+1 (212) 555-0143 and 10.0.0.1", "é 4111 1111 1111 1111"]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)] * 2, "doc_id long, text string, redacted string")
