@@ -6,10 +6,28 @@ settings and return digests of the results that are easy to compare.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from hashlib import sha256
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import decontamination, html_text, packing, pii, quality, sharding, simhash, token_counts, token_files, url_filters
+from shoplens.llm import (
+    chat_format,
+    decontamination,
+    hard_negatives,
+    html_text,
+    merkle,
+    packing,
+    pii,
+    quality,
+    sharding,
+    simhash,
+    token_counts,
+    token_files,
+    url_filters,
+)
 from shoplens.llm.tokens import vocabulary_file
 from shoplens.session import run_folder
 
@@ -87,3 +105,48 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def section_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every line of every document, as the model will see them."""
     return token_counts.section_token_counts(table(spark, folder, "documents"), vocabulary_file("byte_bpe_50k.json"))
+
+
+def mined_negatives(vectors: DataFrame) -> DataFrame:
+    """Ten hard negatives for each anchor, every hundredth vector, and positive."""
+    named = vectors.select(F.col("vec_id").alias("id"), "label", F.col("embedding").alias("vector"))
+    return hard_negatives.hard_negatives(named, F.col("id") % 100 == 0)
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations, and digest what their ids and loss masks say."""
+    vocabulary = vocabulary_file("byte_bpe_50k.json")
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = chat_format.chat_tokenizer(vocabulary)
+        for batch in batches:
+            rows = []
+            for ids, loss in zip(batch.column("ids"), batch.column("loss"), strict=True):
+                ids, loss = (x.values.to_numpy(zero_copy_only=False) for x in (ids, loss))
+                text = tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+                said = chat_format.read_turns(text)
+                whole = "".join(f"{role}\n{words}\n" for role, words in said)
+                learnt = "".join(chat_format.learnt_texts(tokenizer, ids, loss))
+                rows.append((len(said), sha256(whole.encode()).hexdigest(), len(learnt), sha256(learnt.encode()).hexdigest(), len(text)))
+            names = ["n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+            columns = [pa.array(c) for c in zip(*rows, strict=True)] if rows else [[]] * len(names)
+            yield pa.RecordBatch.from_arrays([batch.column("conv_id"), *columns], ["conv_id", *names])
+
+    schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    return chat_format.format_conversations(turns, vocabulary).select("conv_id", "ids", "loss").mapInArrow(digest, schema)
+
+
+#: What the manifest vouches for, in the order in which a row is hashed.
+MANIFEST_COLUMNS = ["doc_id", "source", "lang", "n_chars", "text"]
+
+
+def manifest_checks(docs: DataFrame, text_now: Column) -> DataFrame:
+    """Check every document, with its text as found now, against the manifest.
+
+    ``docs`` are the documents as recorded; ``text_now`` gives the text found.
+    """
+    now = merkle.leaf_hash([*MANIFEST_COLUMNS[:-1], text_now])
+    rows = docs.select(F.col("doc_id").alias("id"), F.col("lang").alias("tree"), merkle.leaf_hash(MANIFEST_COLUMNS).alias("leaf"), now.alias("now"))
+    checked = merkle.verified_rows(rows)
+    proof = merkle.proof_hash(F.col("proof")).alias("proof_sha256")
+    return checked.select(F.col("id").alias("doc_id"), "leaf", "subroot", "root", proof, "folded_root", "verified")
