@@ -138,8 +138,9 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                                ["before", "after"])
             offsets = pa.array(range(0, len(steps) + 1, levels + len(top)) if steps else [0] * (len(wanted) + 1), pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [pa.repeat(row.column("tree")[0], len(wanted)), wanted.field("row"), pa.ListArray.from_arrays(offsets, sides)],
-                ["tree", "row", "proof"])
+                [*(pa.repeat(row.column(c)[0], len(wanted)) for c in ("tree", "root")), wanted.field("row"),
+                 pa.ListArray.from_arrays(offsets, sides)],
+                ["tree", "root", "row", "proof"])
 
 
 class MerkleLog:
@@ -170,13 +171,13 @@ class MerkleLog:
         return runs.join(longer, "tree", "left").select("tree", "block", only, F.lit(LEVELS).alias("levels"), F.col("nodes.hash").alias("hashes"))
 
     def proofs(self, wanted: DataFrame, above: DataFrame | None = None) -> DataFrame:
-        """Proofs of leaves: tree, row and, bottom up, their siblings' hashes.
+        """Proofs of leaves: tree, its root, row and, bottom up, the siblings' hashes.
 
         ``wanted`` holds tree, number and row, which is handed through.
         ``above`` may hold a proof for each tree's root, to be added behind.
         """
-        if above is None:
-            above = self.roots.select("tree", F.array().cast(PROOF).alias("above"))
+        roots = self.roots.withColumnRenamed("hash", "root")
+        above = roots.join(above, "tree") if above is not None else roots.withColumn("above", F.array().cast(PROOF))
         blocks = wanted.groupBy("tree", F.floor(F.col("number") / SPAN).alias("block")).agg(
             F.collect_list(F.struct((F.col("number") % SPAN).cast("int").alias("place"), "row")).alias("wanted"))
         upper = None
@@ -192,9 +193,9 @@ class MerkleLog:
         """Proofs of a part's wanted leaves; the ways up from its blocks are known."""
         ways = part.filter("only").select("tree", "block").join(above, "tree")
         if upper is not None:
-            ways = ways.unionByName(upper.select("tree", F.col("row").alias("block"), F.col("proof").alias("above")))
+            ways = ways.unionByName(upper.select("tree", F.col("row").alias("block"), "root", F.col("proof").alias("above")))
         row = part.schema["wanted"].dataType.elementType["row"].dataType
-        schema = T.StructType().add("tree", "string").add("row", row).add("proof", PROOF)
+        schema = T.StructType().add("tree", "string").add("root", "string").add("row", row).add("proof", PROOF)
         return part.join(ways, ["tree", "block"]).mapInArrow(_extract, schema)
 
 
@@ -232,7 +233,7 @@ def verified_rows(rows: DataFrame) -> DataFrame:
     ways = staged(ways.select(F.col("row").alias("tree"), F.col("proof").alias("above")), "ways")
 
     asked = leaves.select("tree", "number", F.struct("id", F.col("hash").alias("leaf"), "now").alias("row"))
-    found = log.proofs(asked, ways).join(log.roots.withColumnRenamed("hash", "subroot"), "tree")
     root = top.roots.select("hash").scalar()
-    found = found.select("row.*", "subroot", root.alias("root"), "proof", fold(F.col("row.now"), F.col("proof")).alias("folded_root"))
+    found = log.proofs(asked, ways).select(
+        "row.*", F.col("root").alias("subroot"), root.alias("root"), "proof", fold(F.col("row.now"), F.col("proof")).alias("folded_root"))
     return found.drop("now").withColumn("verified", F.col("folded_root") == F.col("root"))
