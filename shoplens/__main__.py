@@ -13,10 +13,10 @@ import argparse
 import inspect
 import sys
 
-from shoplens.jobs import approximate, features, ingest, prediction, reports, stores, streaming
+from shoplens.jobs import approximate, behaviour, features, ingest, prediction, recommendations, reports, stores, streaming
 from shoplens.session import get_session
 
-JOB_MODULES = (reports, features, stores, ingest, prediction, streaming, approximate)
+JOB_MODULES = (reports, features, stores, ingest, prediction, streaming, approximate, behaviour, recommendations)
 
 
 def job_names() -> list[str]:

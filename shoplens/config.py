@@ -143,7 +143,26 @@ class ModelConfig:
     features: tuple[str, ...] = field(default=MODEL_FEATURES)
 
 
+@dataclass(frozen=True)
+class RecommendationConfig:
+    """Parameters of the product recommendations.
+
+    Only events from the feature cutoff up to ``until`` count. ``rank`` is the
+    length of the learned vectors, ``confidence`` how much more an observed
+    preference weighs than the lack of one.
+    """
+
+    until: dt.datetime = dt.datetime(2019, 11, 23)
+    products: int = 10
+    rank: int = 16
+    iterations: int = 10
+    regularisation: float = 0.05
+    confidence: float = 1.0
+    seed: int = 42
+
+
 DEFAULT_FEATURES = FeatureConfig()
+DEFAULT_RECOMMENDATIONS = RecommendationConfig()
 DEFAULT_REPORTS = ReportConfig()
 DEFAULT_PRODUCT_REPORTS = ProductReportConfig()
 DEFAULT_MODEL = ModelConfig()

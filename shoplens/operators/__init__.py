@@ -4,7 +4,7 @@ from shoplens.operators.cohort import restrict_to_cohort, union_all
 from shoplens.operators.distributions import density_curve, histogram
 from shoplens.operators.filters import between_times, is_type, known, ntz, of_type, price_range, since
 from shoplens.operators.nested import flatten, flatten_columns
-from shoplens.operators.ranking import cap_rows, key_page, smallest_keys, top_k
+from shoplens.operators.ranking import cap_rows, key_page, number_rows, smallest_keys, top_k
 from shoplens.operators.windows import latest_per_key, share_of_total
 
 __all__ = [
@@ -19,6 +19,7 @@ __all__ = [
     "known",
     "latest_per_key",
     "ntz",
+    "number_rows",
     "of_type",
     "price_range",
     "restrict_to_cohort",

@@ -48,3 +48,21 @@ def cap_rows(df: DataFrame, n: int, order: list[Column] | None = None) -> DataFr
     use it only where the bound is the point of the report.
     """
     return (df.orderBy(*order) if order else df).limit(n)
+
+
+def number_rows(df: DataFrame, group: list[str], order: list[str], name: str, path: str) -> DataFrame:
+    """Number the rows of each group from 0 without gaps, in column ``name``.
+
+    Rows are dealt by ranges of (group, order) and written to ``path`` with their
+    place; each range counts on from those before it. So no task has to see a
+    whole group, however large it is.
+    """
+    placed = df.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    placed = placed.withColumns({"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
+    placed.write.parquet(path)
+    placed = df.sparkSession.read.schema(placed.schema).parquet(path)
+    ranges = placed.groupBy(*group, "_part").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first")
+    shifts = ranges.select(*group, "_part", shift.alias("_shift"))
+    return placed.join(shifts, [*group, "_part"]).select(*df.columns, (F.col("_row") + F.col("_shift")).alias(name))

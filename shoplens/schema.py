@@ -137,3 +137,15 @@ INTERACTION_FEATURES_SCHEMA = T.StructType(
 USER_KEY = ("user_id",)
 PRODUCT_KEY = ("product_id",)
 INTERACTION_KEY = ("user_id", "product_id")
+
+# One row per user: the products recommended to them, best first.
+RECOMMENDED = T.StructType(
+    [T.StructField("rank", T.IntegerType()), T.StructField("product_id", T.LongType()), T.StructField("score", T.DoubleType())]
+)
+RECOMMENDATIONS_SCHEMA = T.StructType(
+    [
+        T.StructField("user_id", T.LongType()),
+        T.StructField("products", T.ArrayType(RECOMMENDED)),
+        T.StructField("last_updated", T.TimestampNTZType()),
+    ]
+)

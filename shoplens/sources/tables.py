@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from shoplens.schema import EVENT_COLUMNS
 
 EVENTS = "shop_events"
+ARRIVALS = "event_arrivals"
 RAW_ROWS = "event_csv_rows"
 LOAD_MANIFEST = "load_manifest"
 USER_STORE = "user_features_prior"

@@ -10,6 +10,7 @@ import duckdb
 
 TABLES = (
     "shop_events",
+    "event_arrivals",
     "event_csv_rows",
     "load_manifest",
     "user_features_prior",
