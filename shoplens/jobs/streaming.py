@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.schema import EVENT_SCHEMA, LOADED_EVENT_SCHEMA, RAW_ROW_SCHEMA
 from shoplens.session import ensure_utc, run_folder
+from shoplens.sources.raw_csv import LOADED_COLUMNS
 from shoplens.sources.tables import EVENTS, RAW_ROWS, table_path, read_if_exists
 from shoplens.streaming import aggregates as agg
 from shoplens.streaming.ingest import start_ingest
@@ -82,4 +83,5 @@ def stream_ingest_event_files(spark: SparkSession, folder: str, root: str | None
     raw = stream_table(spark, table_path(folder, RAW_ROWS), RAW_ROW_SCHEMA)
     start_ingest(raw, f"{root}/events", f"{root}/quarantine", f"{root}/checkpoints")
     loaded = read_if_exists(spark, f"{root}/events", LOADED_EVENT_SCHEMA)
-    return loaded if loaded is not None else spark.createDataFrame([], LOADED_EVENT_SCHEMA)
+    loaded = loaded if loaded is not None else spark.createDataFrame([], LOADED_EVENT_SCHEMA)
+    return loaded.select(*LOADED_COLUMNS)
