@@ -120,8 +120,9 @@ class ModelConfig:
     75/25 hash split. ``max_depth`` and
     ``max_bins`` are explicit because Spark's forest bins features and bounds
     depth. A larger ``max_memory_mb`` lets each pass over the data split more
-    nodes at once; ``partitions`` is fixed because row order decides the trees'
-    samples; ``cache_node_ids`` keeps each row's node per tree (and
+    nodes at once; training rows are dealt into partitions of about
+    ``partition_rows``, whatever the cluster, because their places decide the
+    trees' samples; ``cache_node_ids`` keeps each row's node per tree (and
     checkpoints it periodically) instead of re-walking the trees every pass.
     With ``seed_single_class``, labels that are all alike get a seeded
     ``seed_fraction`` of positives, so that a model can be trained at all.
@@ -132,7 +133,8 @@ class ModelConfig:
     test_fraction: float = 0.25
     num_trees: int = 100
     max_depth: int = 12
-    partitions: int = 64
+    partition_rows: int = 100_000
+    least_partitions: int = 8
     max_bins: int = 64
     feature_subset: str = "sqrt"
     top_k: int = 10

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 TWO_POW_32 = float(2**32)
 
 
-def seeded_hash(key: Column, seed: int) -> Column:
+def seeded_hash(key: Column, seed: int | str) -> Column:
     """Integer value of the first 8 hex digits of MD5('<seed>:<key>').
 
     Depends on nothing but the key and the seed, so a split or a draw made
@@ -18,7 +18,7 @@ def seeded_hash(key: Column, seed: int) -> Column:
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
 
 
-def seeded_fraction(key: Column, seed: int) -> Column:
+def seeded_fraction(key: Column, seed: int | str) -> Column:
     """``seeded_hash`` scaled into [0, 1)."""
     return seeded_hash(key, seed) / F.lit(TWO_POW_32)
 

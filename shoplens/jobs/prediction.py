@@ -9,13 +9,15 @@ week after it. Every job trains its forest on the tables as they are.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.config import DEFAULT_FEATURES, DEFAULT_MODEL, FIXED_ANCHOR, FeatureConfig, ModelConfig
-from shoplens.operators.filters import between_times
+from shoplens.functions.ids import display_id
+from shoplens.operators.filters import between_times, since
 from shoplens.plans import labels as lab
 from shoplens.plans import model as mdl
 from shoplens.plans import users
@@ -23,6 +25,8 @@ from shoplens.session import ensure_utc, run_folder
 from shoplens.sources.export import export_csv, read_csv
 from shoplens.sources.tables import USER_STORE, read_events, read_table
 
+log = logging.getLogger(__name__)
+
 EXPORT_SCHEMA = T.StructType(
     [T.StructField("user_id", T.LongType()), T.StructField("purchase_probability", T.DoubleType())]
 )
@@ -111,9 +115,9 @@ def score_all_users(spark: SparkSession, folder: str, config: ModelConfig = DEFA
 
 
 def _scored_test(spark: SparkSession, folder: str) -> DataFrame:
-    matrix = _split_matrix(spark, folder, DEFAULT_MODEL)
-    scores = score_all_users(spark, folder)
-    return matrix.filter(F.col("split") == "test").select("user_id", "label").join(scores, "user_id")
+    matrix = _written(_split_matrix(spark, folder, DEFAULT_MODEL), f"{run_folder(spark, 'scored_test')}/matrix")
+    fitted = mdl.train_purchase_model(matrix.filter(F.col("split") == "train"))
+    return fitted.score(matrix.filter(F.col("split") == "test"), keep=("label",))
 
 
 def classification_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,25 +148,79 @@ def _export_top(spark: SparkSession, folder: str, path: str, scores: DataFrame |
     return read_csv(spark, path, EXPORT_SCHEMA)
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    """Write once what several later steps read."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _trained_scores(matrix: DataFrame, root: str, config: ModelConfig) -> DataFrame:
+    """Train on a matrix with label and split, score all its users, evaluate.
+
+    Writes the scores, and the classification report and confusion matrix of the
+    test users, under ``root``. Returns the scores with label and split.
+    """
+    matrix = _written(matrix, f"{root}/matrix")
+    fitted = mdl.train_purchase_model(matrix.filter(F.col("split") == "train"), config)
+    scores = _written(fitted.score(matrix, config, keep=("label", "split")), f"{root}/scores")
+    test = scores.filter(F.col("split") == "test")
+    mdl.classification_report(test).write.parquet(f"{root}/classification_report")
+    mdl.confusion_matrix(test).write.parquet(f"{root}/confusion_matrix")
+    return scores
+
+
 def predict_purchases(spark: SparkSession, folder: str, config: ModelConfig = DEFAULT_MODEL) -> DataFrame:
     """Label, train, evaluate, score everyone and export the top ten.
 
-    Under one run folder: every stored user's score (written once and read
-    back for the rest), the classification report and confusion matrix of
-    the test users, and the top-ten CSV. Returns the exported ranking as read
-    back from its CSV file. Where all users have the same label no model can be
-    fitted, unless ``config.seed_single_class`` marks a seeded tenth as buyers.
+    Under one run folder: the training matrix, every stored user's score, the
+    classification report and confusion matrix of the test users, and the
+    top-ten CSV. Returns the exported ranking as read back from its CSV file.
+    Where all users have the same label no model can be fitted, unless
+    ``config.seed_single_class`` marks a seeded tenth as buyers.
     """
     root = run_folder(spark, "predict_purchases")
-    score_all_users(spark, folder, config).write.parquet(f"{root}/scores")
-    scores = spark.read.parquet(f"{root}/scores")
-    matrix = _split_matrix(spark, folder, config)
-    test = matrix.filter(F.col("split") == "test").select("user_id", "label").join(scores, "user_id")
-    mdl.classification_report(test).write.parquet(f"{root}/classification_report")
-    mdl.confusion_matrix(test).write.parquet(f"{root}/confusion_matrix")
+    scores = _trained_scores(_split_matrix(spark, folder, config), root, config)
     return _export_top(spark, folder, f"{root}/top_predicted_users", scores)
 
 
+#: Text that seeds the draw of positive labels, apart from the split's seed.
+LABEL_SEED = "label"
+
+
+def predict_from_event_log(
+    spark: SparkSession, folder: str, root: str | None = None, config: ModelConfig = DEFAULT_MODEL
+) -> DataFrame:
+    """Predict buyers from the event log alone, without stored features.
+
+    Builds fresh features, labels users from their fresh recency, marks a seeded
+    tenth as buyers (with a warning) if only one label occurs, trains, and scores
+    every user. Under ``root``: the matrix, the scores, precision, recall and F1 on
+    the test users, and the ten most likely buyers as a CSV file.
+    """
+    ensure_utc(spark)
+    root = root or run_folder(spark, "predict_from_event_log")
+    events = read_events(spark, folder)
+    recent = since(events, DEFAULT_FEATURES.cutoff)
+    rfm = users.user_rfm(recent).select("user_id", "recency", "frequency", "monetary")
+    features = _written(users.user_activity(recent).join(rfm, "user_id"), f"{root}/features")
+
+    bought = lab.purchases(events)
+    windows = lab.label_windows(features.select("user_id", F.struct("recency").alias("rfm_metrics")), bought, config.label_days)
+    labels = _written(lab.purchase_labels(windows, bought), f"{root}/labels")
+    if labels.select("label").distinct().count() == 1:
+        log.warning("all users have the same label; a seeded tenth of them is marked as buyers")
+        labels = lab.seed_positive_labels(labels, LABEL_SEED, config.seed_fraction)
+    matrix = features.join(labels, "user_id").withColumn("split", lab.split_column(F.col("user_id"), config))
+
+    scores = _trained_scores(matrix, root, config)
+    for row in spark.read.parquet(f"{root}/classification_report").collect():  # a few rows
+        log.info("test users: %s", row.asDict())
+    shown = display_id(F.col("user_id")).alias("display_id")
+    top = mdl.top_predicted_users(scores, config.top_k).orderBy("rank")
+    export_csv(top.select("user_id", shown, "purchase_probability"), f"{root}/top_buyers")
+    return scores.select("user_id", shown, "label", "split", "purchase_probability")
+
+
 # --- fixed anchor ------------------------------------------------------------
 
 
@@ -185,9 +243,7 @@ def fixed_anchor_matrix(events: DataFrame, anchor: dt.datetime) -> DataFrame:
 def fixed_anchor_purchase_model(spark: SparkSession, folder: str, anchor: dt.datetime = FIXED_ANCHOR) -> DataFrame:
     """Train on the fixed-anchor matrix; probability and split per user."""
     ensure_utc(spark)
-    matrix = fixed_anchor_matrix(read_events(spark, folder), anchor).withColumn(
-        "split", lab.split_column(F.col("user_id"))
-    )
+    matrix = fixed_anchor_matrix(read_events(spark, folder), anchor).withColumn("split", lab.split_column(F.col("user_id")))
+    matrix = _written(matrix, f"{run_folder(spark, 'fixed_anchor_purchase_model')}/matrix")
     fitted = mdl.train_purchase_model(matrix.filter(F.col("split") == "train"))
-    scores = fitted.score(matrix)
-    return matrix.select("user_id", "split").join(scores.select("user_id", "purchase_probability"), "user_id")
+    return fitted.score(matrix, keep=("split",)).select("user_id", "split", "purchase_probability")

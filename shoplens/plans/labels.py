@@ -93,7 +93,7 @@ def label_diagnostics(windows: DataFrame, labels: DataFrame, purchase_times: Dat
     )
 
 
-def seed_positive_labels(labels: DataFrame, seed: int = DEFAULT_MODEL.seed,
+def seed_positive_labels(labels: DataFrame, seed: int | str = DEFAULT_MODEL.seed,
                          fraction: float = DEFAULT_MODEL.seed_fraction) -> DataFrame:
     """When only one label occurs, set a seeded tenth of users to 1.
 

@@ -34,11 +34,15 @@ class PurchaseModel:
         self.pipeline = pipeline
         self.single_class = single_class
 
-    def score(self, matrix: DataFrame, config: ModelConfig = DEFAULT_MODEL) -> DataFrame:
-        """user_id, prediction (1 when P(1) > 0.5) and purchase_probability."""
+    def score(self, matrix: DataFrame, config: ModelConfig = DEFAULT_MODEL, keep: tuple[str, ...] = ()) -> DataFrame:
+        """user_id, prediction (1 when P(1) > 0.5) and purchase_probability.
+
+        ``keep`` names further columns of ``matrix`` to hand through.
+        """
         if self.pipeline is None:
             return matrix.select(
                 "user_id",
+                *keep,
                 F.lit(self.single_class).cast("int").alias("prediction"),
                 F.lit(0.0).alias("purchase_probability"),
             )
@@ -46,6 +50,7 @@ class PurchaseModel:
         prob = F.coalesce(F.get(vector_to_array(F.col("probability")), 1), F.lit(0.0))
         return scored.select(
             "user_id",
+            *keep,
             (prob > 0.5).cast("int").alias("prediction"),
             prob.alias("purchase_probability"),
         )
@@ -54,17 +59,21 @@ class PurchaseModel:
 def train_purchase_model(train: DataFrame, config: ModelConfig = DEFAULT_MODEL) -> PurchaseModel:
     """Fit the forest on training rows (user_id, features, label).
 
-    Class weights are balanced (n / (k * n_c)) and joined in as the weight
-    column; the weights table has at most two rows. The training frame is
-    persisted for the forest's many passes, memory first, spilling to disk.
+    Class weights are balanced (n / (k * n_c)). The training frame is persisted
+    for the forest's many passes, memory first, spilling to disk.
+
+    The same rows give the same forest on any cluster: their places depend only
+    on their number and ids, and the weights are multiples of 2**-20, whose sums
+    are exact in any order.
     """
-    weights = class_weights(train)
-    present = [r["label"] for r in weights.select("label").collect()]
-    if len(present) <= 1:
-        return PurchaseModel(None, present[0] if present else 0)
-    weighted = model_input(train, config).join(F.broadcast(weights.select("label", "weight")), "label")
-    # The same rows in the same places give the same forest on any cluster.
-    weighted = weighted.repartition(config.partitions, "user_id").sortWithinPartitions("user_id")
+    weights = {r.label: (r.rows, round(r.weight * 2**20) / 2**20) for r in class_weights(train).collect()}  # one per class
+    if len(weights) <= 1:
+        return PurchaseModel(None, next(iter(weights), 0))
+    rows = sum(n for n, _ in weights.values())
+    partitions = max(config.least_partitions, -(-rows // config.partition_rows))
+    weight = F.when(F.col("label") == 1, weights[1][1]).otherwise(weights[0][1])
+    weighted = model_input(train, config).withColumn("weight", weight)
+    weighted = weighted.repartition(partitions, "user_id").sortWithinPartitions("user_id")
     weighted = weighted.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         assembler = VectorAssembler(inputCols=list(config.features), outputCol="features")

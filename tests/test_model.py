@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from hashlib import md5
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoplens.config import ModelConfig
@@ -11,6 +13,7 @@ from shoplens.functions.ids import seeded_hash
 from shoplens.jobs import prediction
 from shoplens.plans import labels as lab
 from shoplens.plans import model as mdl
+from shoplens.sources.tables import read_events
 
 SMALL_FOREST = ModelConfig(num_trees=20, max_depth=5)
 
@@ -137,3 +140,27 @@ def test_prediction_can_seed_labels_that_are_all_alike(spark, sf0001, monkeypatc
     top = lambda config: [r.purchase_probability for r in prediction.predict_purchases(spark, sf0001, config).collect()]
     assert top(plain) == [0.0] * 10
     assert max(top(seeded)) > 0
+
+
+@pytest.mark.parametrize("alike", [False, True])
+def test_prediction_from_the_log_is_the_same_for_any_partitioning(spark, sf001, scratch, monkeypatch, alike):
+    if alike:  # no user buys within the label window
+        monkeypatch.setattr(lab, "positive_users", lambda windows, purchases: windows.select("user_id").limit(0))
+    runs = []
+    for partitions in ("4", "16"):
+        monkeypatch.setattr(prediction, "read_events", lambda s, f, n=int(partitions): read_events(s, f).repartition(n))
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        root = f"{scratch}/{partitions}"
+        runs.append(sorted(map(tuple, prediction.predict_from_event_log(spark, sf001, root, SMALL_FOREST).collect())))
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert runs[0] == runs[1]
+
+    users = {r.user_id for r in read_events(spark, sf001).filter("event_time >= '2019-10-01'").select("user_id").distinct().collect()}
+    assert {r[0] for r in runs[0]} == users and len(runs[0]) == len(users)
+    assert all(r[1] == f"User {str(r[0])[-6:]}" for r in runs[0])
+    assert len({r[4] for r in runs[0]}) > 1
+    if alike:
+        ranked = sorted(users, key=lambda u: (int(md5(f"label:{u}".encode()).hexdigest()[:8], 16), u))
+        assert {r[0] for r in runs[0] if r[2] == 1} == set(ranked[: len(users) // 10])
+    top = spark.read.option("header", True).csv(f"{root}/top_buyers").collect()
+    assert [float(r.purchase_probability) for r in top] == sorted((r[4] for r in runs[0]), reverse=True)[:10]
