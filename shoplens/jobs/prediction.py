@@ -23,6 +23,7 @@ from shoplens.plans import model as mdl
 from shoplens.plans import users
 from shoplens.session import ensure_utc, run_folder
 from shoplens.sources.export import export_csv, read_csv
+from shoplens.sources.store import written
 from shoplens.sources.tables import USER_STORE, read_events, read_table
 
 log = logging.getLogger(__name__)
@@ -115,7 +116,7 @@ def score_all_users(spark: SparkSession, folder: str, config: ModelConfig = DEFA
 
 
 def _scored_test(spark: SparkSession, folder: str) -> DataFrame:
-    matrix = _written(_split_matrix(spark, folder, DEFAULT_MODEL), f"{run_folder(spark, 'scored_test')}/matrix")
+    matrix = written(_split_matrix(spark, folder, DEFAULT_MODEL), f"{run_folder(spark, 'scored_test')}/matrix")
     fitted = mdl.train_purchase_model(matrix.filter(F.col("split") == "train"))
     return fitted.score(matrix.filter(F.col("split") == "test"), keep=("label",))
 
@@ -148,21 +149,15 @@ def _export_top(spark: SparkSession, folder: str, path: str, scores: DataFrame |
     return read_csv(spark, path, EXPORT_SCHEMA)
 
 
-def _written(df: DataFrame, path: str) -> DataFrame:
-    """Write once what several later steps read."""
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _trained_scores(matrix: DataFrame, root: str, config: ModelConfig) -> DataFrame:
     """Train on a matrix with label and split, score all its users, evaluate.
 
     Writes the scores, and the classification report and confusion matrix of the
     test users, under ``root``. Returns the scores with label and split.
     """
-    matrix = _written(matrix, f"{root}/matrix")
+    matrix = written(matrix, f"{root}/matrix")
     fitted = mdl.train_purchase_model(matrix.filter(F.col("split") == "train"), config)
-    scores = _written(fitted.score(matrix, config, keep=("label", "split")), f"{root}/scores")
+    scores = written(fitted.score(matrix, config, keep=("label", "split")), f"{root}/scores")
     test = scores.filter(F.col("split") == "test")
     mdl.classification_report(test).write.parquet(f"{root}/classification_report")
     mdl.confusion_matrix(test).write.parquet(f"{root}/confusion_matrix")
@@ -202,11 +197,11 @@ def predict_from_event_log(
     events = read_events(spark, folder)
     recent = since(events, DEFAULT_FEATURES.cutoff)
     rfm = users.user_rfm(recent).select("user_id", "recency", "frequency", "monetary")
-    features = _written(users.user_activity(recent).join(rfm, "user_id"), f"{root}/features")
+    features = written(users.user_activity(recent).join(rfm, "user_id"), f"{root}/features")
 
     bought = lab.purchases(events)
     windows = lab.label_windows(features.select("user_id", F.struct("recency").alias("rfm_metrics")), bought, config.label_days)
-    labels = _written(lab.purchase_labels(windows, bought), f"{root}/labels")
+    labels = written(lab.purchase_labels(windows, bought), f"{root}/labels")
     if labels.select("label").distinct().count() == 1:
         log.warning("all users have the same label; a seeded tenth of them is marked as buyers")
         labels = lab.seed_positive_labels(labels, LABEL_SEED, config.seed_fraction)
@@ -244,6 +239,6 @@ def fixed_anchor_purchase_model(spark: SparkSession, folder: str, anchor: dt.dat
     """Train on the fixed-anchor matrix; probability and split per user."""
     ensure_utc(spark)
     matrix = fixed_anchor_matrix(read_events(spark, folder), anchor).withColumn("split", lab.split_column(F.col("user_id")))
-    matrix = _written(matrix, f"{run_folder(spark, 'fixed_anchor_purchase_model')}/matrix")
+    matrix = written(matrix, f"{run_folder(spark, 'fixed_anchor_purchase_model')}/matrix")
     fitted = mdl.train_purchase_model(matrix.filter(F.col("split") == "train"))
     return fitted.score(matrix, keep=("split",)).select("user_id", "split", "purchase_probability")

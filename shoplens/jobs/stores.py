@@ -23,7 +23,7 @@ from shoplens.schema import (
     USER_KEY,
 )
 from shoplens.session import ensure_utc, run_folder
-from shoplens.sources.store import VersionedStore, run_timestamp
+from shoplens.sources.store import VersionedStore, run_timestamp, written
 from shoplens.sources.tables import INTERACTION_STORE, PRODUCT_STORE, USER_STORE, read_table
 
 log = logging.getLogger(__name__)
@@ -113,7 +113,12 @@ def incremental_feature_refresh(spark: SparkSession, folder: str, root: str | No
     now = run_timestamp()
     store = _store(spark, "user_features", USER_KEY, USER_FEATURES_SCHEMA, root)
     current = _current(store, stored_users(spark, folder))
-    store.commit(refresh.incremental_user_refresh(feature_events(spark, folder), current, now), now)
+    events, work = feature_events(spark, folder), run_folder(spark, "incremental_refresh")
+    ids = written(refresh.refresh_set(events, current), f"{work}/users")
+    mine = events.join(ids, "user_id", "left_semi")
+    summary = written(users.activity_summary(mine), f"{work}/summary")
+    days = users.purchase_days(mine)
+    store.upsert(users.user_features_from_summary(summary, days, now), now, base=current)
     return store.read()
 
 
@@ -130,20 +135,23 @@ def feature_count_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def build_all_features(spark: SparkSession, folder: str) -> DataFrame:
     """Build and upsert all three feature tables, then their summary reports.
 
-    Tables and reports are written under one run folder; the result lists
+    The log is first reduced to one row per user, product and category, from
+    which most features follow. Tables and reports are written under one run folder; the result lists
     each with its row count (columns: output, kind, rows, path).
     """
     now = run_timestamp()
     root = run_folder(spark, "build_all_features")
     events = feature_events(spark, folder)
+    summary = written(users.activity_summary(events), f"{root}/summary")
+    pairs = users.pairs_from_summary(summary)
     stores = {
         "user_features": (VersionedStore(spark, f"{root}/user_features", USER_KEY, USER_FEATURES_SCHEMA),
-                          users.user_features(events, now), stored_users(spark, folder)),
+                          users.user_features_from_summary(summary, users.purchase_days(events), now), stored_users(spark, folder)),
         "product_features": (VersionedStore(spark, f"{root}/product_features", PRODUCT_KEY, PRODUCT_FEATURES_SCHEMA),
-                             products.product_features(events, now), read_table(spark, folder, PRODUCT_STORE)),
+                             products.product_features(events, now, pairs), read_table(spark, folder, PRODUCT_STORE)),
         "interaction_features": (
             VersionedStore(spark, f"{root}/interaction_features", INTERACTION_KEY, INTERACTION_FEATURES_SCHEMA),
-            interactions.interaction_features(events, now), read_table(spark, folder, INTERACTION_STORE)),
+            interactions.scored_pairs(pairs), read_table(spark, folder, INTERACTION_STORE)),
     }
     tables = {}
     for name, (store, build, prior) in stores.items():
@@ -163,7 +171,9 @@ def build_all_features(spark: SparkSession, folder: str) -> DataFrame:
         "category_price_box": products.category_price_box(products.products_in_top_categories(product_table)),
         "interaction_totals": interactions.interaction_totals(pair_table),
         "products_per_user_histogram": interactions.products_per_user_histogram(pair_table),
+        "products_per_user_density": interactions.products_per_user_density(pair_table),
         "users_per_product_histogram": interactions.users_per_product_histogram(pair_table),
+        "users_per_product_density": interactions.users_per_product_density(pair_table),
     }
     rows = []
     for name, df in tables.items():

@@ -23,19 +23,21 @@ def _scalar(df: DataFrame, expr: Column) -> Column:
     return df.select(expr).scalar()
 
 
-def histogram(values: DataFrame, column: str, bins: int) -> DataFrame:
+def histogram(values: DataFrame, column: str, bins: int, weight: str | None = None) -> DataFrame:
     """Counts in ``bins`` equal-width bins over [min, max] of ``column``.
 
     Bin b covers [lo + b*w, lo + (b+1)*w) with w = (max - min) / bins; the
     last bin holds everything from its lower bound up to the maximum (in
     floating point its upper bound can round below the maximum), so the
     counts always sum to the number of values. Empty bins show 0. Constant input gives
-    one bin with both bounds at that value; no input gives no rows.
+    one bin with both bounds at that value; no input gives no rows. ``weight``
+    names a column with the number of times that a row counts.
     Columns: bin int, bin_lo double, bin_hi double, count bigint.
     """
     spark = values.sparkSession
     x = F.col(column).cast("double")
-    vals = values.select(x.alias("x")).filter(F.col("x").isNotNull())
+    times = F.col(weight) if weight else F.lit(1)
+    vals = values.select(x.alias("x"), times.alias("times")).filter(F.col("x").isNotNull())
     lo = _scalar(vals, F.min("x"))
     hi = _scalar(vals, F.max("x"))
     n = _scalar(vals, F.count(F.lit(1)))
@@ -51,7 +53,7 @@ def histogram(values: DataFrame, column: str, bins: int) -> DataFrame:
     )
     clamped = F.greatest(F.lit(0), F.least(F.lit(bins - 1), fixed))
     bin_of = F.when(constant, F.lit(0)).otherwise(clamped).cast("int")
-    counts = vals.groupBy(bin_of.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    counts = vals.groupBy(bin_of.alias("bin")).agg(F.sum("times").alias("count"))
 
     grid = (
         spark.range(bins)

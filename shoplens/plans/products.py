@@ -39,7 +39,7 @@ def _count_if(cond: Column) -> Column:
     return F.count_if(cond).cast("bigint")
 
 
-def product_activity(events: DataFrame) -> DataFrame:
+def product_activity(events: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """Per product: view, cart, purchase counts, distinct users, median price
     and the attributes of its latest event.
 
@@ -55,6 +55,7 @@ def product_activity(events: DataFrame) -> DataFrame:
       partial row per task and price;
     - distinct users from (product, user) pairs.
 
+    ``pairs`` may give the distinct (product, user) rows, to save finding them.
     Keeping the median apart from the distinct count matters: in one
     aggregate Spark's distinct rewrite would keep a percentile buffer per
     (product, user) pair.
@@ -77,12 +78,8 @@ def product_activity(events: DataFrame) -> DataFrame:
     medians = price_counts.groupBy("product_id").agg(
         F.percentile("price", F.lit(0.5), F.col("_n")).alias("median_price")
     )
-    users = (
-        events.select("product_id", "user_id")
-        .distinct()
-        .groupBy("product_id")
-        .agg(F.count("user_id").alias("unique_users"))
-    )
+    pairs = pairs if pairs is not None else events.select("product_id", "user_id").distinct()
+    users = pairs.groupBy("product_id").agg(F.count("user_id").alias("unique_users"))
     return counts.join(medians, "product_id", "left").join(users, "product_id", "left").withColumn(
         "unique_users", F.coalesce(F.col("unique_users"), F.lit(0)).cast("bigint")
     )
@@ -97,9 +94,9 @@ def _with_rates(products: DataFrame) -> DataFrame:
     )
 
 
-def product_features(events: DataFrame, now: dt.datetime) -> DataFrame:
+def product_features(events: DataFrame, now: dt.datetime, pairs: DataFrame | None = None) -> DataFrame:
     """One feature row per product with events, stamped with ``now``."""
-    stats = _with_rates(product_activity(events))
+    stats = _with_rates(product_activity(events, pairs))
     return stats.select(
         "product_id",
         F.col("latest.category_id").alias("category_id"),

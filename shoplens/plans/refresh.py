@@ -7,13 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.config import CART, DEFAULT_FEATURES, PURCHASE, VIEW, FeatureConfig
+from shoplens.config import CART, PURCHASE, VIEW
 from shoplens.operators.filters import is_type
 from shoplens.plans.interactions import interaction_counts
 from shoplens.plans.products import product_features
-from shoplens.plans.users import user_activity, user_features
-from shoplens.schema import USER_KEY
-from shoplens.sources.store import merge_by_key
+from shoplens.plans.users import user_activity
 
 EVENT_TYPES = (VIEW, CART, PURCHASE)
 
@@ -31,19 +29,6 @@ def refresh_set(events: DataFrame, store: DataFrame) -> DataFrame:
     return stale.select("user_id")
 
 
-def incremental_user_refresh(
-    events: DataFrame, store: DataFrame, now: dt.datetime, config: FeatureConfig = DEFAULT_FEATURES
-) -> DataFrame:
-    """The store with stale and new users recomputed from all their events.
-
-    The feature build reads only the events of the refresh set (a semi join
-    on user_id); users outside it keep their stored row unchanged.
-    """
-    ids = refresh_set(events, store)
-    build = user_features(events.join(ids, "user_id", "left_semi"), now, config)
-    return merge_by_key(store, build, USER_KEY, now)
-
-
 def segment_transitions(store: DataFrame, rfm: DataFrame) -> DataFrame:
     """Users per (stored segment, freshly built segment).
 

@@ -32,9 +32,30 @@ def _count_if(cond: Column) -> Column:
     return F.count_if(cond).cast("bigint")
 
 
+def event_count(events: DataFrame, condition: Column | None = None) -> Column:
+    """Number of events, all or those that meet a condition.
+
+    ``events`` may be the log or a summary of it, whose rows stand for several
+    events each and say so in the column ``events``.
+    """
+    times = F.col("events") if "events" in events.columns else F.lit(1)
+    return F.sum(times if condition is None else F.when(condition, times).otherwise(0)).cast("bigint")
+
+
+def log_summaries(events: DataFrame) -> dict[str, DataFrame]:
+    """Small tables that stand for the log in the reports, one read of it each.
+
+    ``times``: events per hour and type; ``attributes``: per category, brand and
+    type; ``prices``: per price. The reports take them in place of the log.
+    """
+    hour = F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("event_time")
+    groups = {"times": [hour, "event_type"], "attributes": ["category_code", "brand", "event_type"], "prices": ["price"]}
+    return {name: events.groupBy(*keys).agg(F.count(F.lit(1)).alias("events")) for name, keys in groups.items()}
+
+
 def event_type_distribution(events: DataFrame) -> DataFrame:
     """Events per exact event_type, largest first, ties by type."""
-    counts = events.groupBy("event_type").agg(F.count(F.lit(1)).alias("count"))
+    counts = events.groupBy("event_type").agg(event_count(events).alias("count"))
     return counts.orderBy(F.desc("count"), F.asc("event_type"))
 
 
@@ -127,7 +148,7 @@ def daily_event_volume(events: DataFrame) -> DataFrame:
     """Events per calendar day, in date order; empty days are absent."""
     return (
         events.groupBy(event_day(F.col("event_time")).alias("day"))
-        .agg(F.count(F.lit(1)).alias("events"))
+        .agg(event_count(events).alias("events"))
         .orderBy("day")
     )
 
@@ -135,7 +156,7 @@ def daily_event_volume(events: DataFrame) -> DataFrame:
 def hourly_event_trend(events: DataFrame, dense: bool = True) -> DataFrame:
     """Events per UTC hour of day; with ``dense`` all 24 hours (0 when none),
     otherwise only the hours that have events."""
-    counts = events.groupBy(event_hour(F.col("event_time")).alias("hour")).agg(F.count(F.lit(1)).alias("events"))
+    counts = events.groupBy(event_hour(F.col("event_time")).alias("hour")).agg(event_count(events).alias("events"))
     if not dense:
         return counts.orderBy("hour")
     hours = events.sparkSession.range(24).select(F.col("id").cast("int").alias("hour"))
@@ -148,8 +169,8 @@ def hourly_event_trend(events: DataFrame, dense: bool = True) -> DataFrame:
 
 def price_histogram(events: DataFrame, config: ReportConfig = DEFAULT_REPORTS) -> DataFrame:
     """Equal-width histogram of prices strictly inside (price_lo, price_hi)."""
-    prices = price_range(events, config.price_lo, config.price_hi).select("price")
-    return histogram(prices, "price", config.price_bins)
+    prices = price_range(events, config.price_lo, config.price_hi)
+    return histogram(prices, "price", config.price_bins, "events" if "events" in events.columns else None)
 
 
 def capped_price_rows(events: DataFrame, config: ReportConfig = DEFAULT_REPORTS) -> DataFrame:
@@ -184,7 +205,7 @@ def category_conversion(events: DataFrame, config: ReportConfig = DEFAULT_REPORT
     """Views, purchases and purchase-per-view rate per known category code
     with more than ``category_min_views`` views."""
     per_code = known(events, "category_code").groupBy("category_code").agg(
-        _count_if(is_type(VIEW)).alias("views"), _count_if(is_type(PURCHASE)).alias("purchases")
+        event_count(events, is_type(VIEW)).alias("views"), event_count(events, is_type(PURCHASE)).alias("purchases")
     )
     return per_code.filter(F.col("views") > config.category_min_views).withColumn(
         "conversion_rate", F.col("purchases").cast("double") / F.col("views")
@@ -204,7 +225,7 @@ def brand_conversion(events: DataFrame) -> DataFrame:
 def top_categories(events: DataFrame, config: ReportConfig = DEFAULT_REPORTS) -> DataFrame:
     """Known categories with the most events of any type."""
     per_code = known(events, "category_code").groupBy("category_code").agg(
-        F.count(F.lit(1)).alias("transaction_count")
+        event_count(events).alias("transaction_count")
     )
     ranked = top_k(per_code, config.top_categories, [F.desc("transaction_count"), F.asc("category_code")])
     return ranked.select("rank", "category_code", "transaction_count")
@@ -213,7 +234,7 @@ def top_categories(events: DataFrame, config: ReportConfig = DEFAULT_REPORTS) ->
 def top_brands(events: DataFrame, config: ReportConfig = DEFAULT_REPORTS) -> DataFrame:
     """Known brands with the most purchase events."""
     per_brand = known(of_type(events, PURCHASE), "brand").groupBy("brand").agg(
-        F.count(F.lit(1)).alias("purchase_count")
+        event_count(events).alias("purchase_count")
     )
     ranked = top_k(per_brand, config.top_brands, [F.desc("purchase_count"), F.asc("brand")])
     return ranked.select("rank", "brand", "purchase_count")
@@ -251,31 +272,34 @@ def duplicate_event_audit(events: DataFrame) -> DataFrame:
 
 
 def eda_report_plans(
-    events: DataFrame, config: ReportConfig = DEFAULT_REPORTS, user_summary: DataFrame | None = None
+    events: DataFrame, config: ReportConfig = DEFAULT_REPORTS, summaries: dict[str, DataFrame] | None = None
 ) -> dict[str, Callable[[], DataFrame]]:
     """The ten exploratory reports, each as a deferred plan.
 
-    Given ``user_summary`` (as from ``user_event_summary``), the funnel,
-    abandonment and activity reports read it instead of regrouping the log.
+    A report reads its table in ``summaries`` (``users`` as from
+    ``user_event_summary``, the others as from ``log_summaries``) or, where that is
+    missing, the log.
     """
-    if user_summary is None:
+    summaries = summaries or {}
+    times, attributes, prices = (summaries.get(name, events) for name in ("times", "attributes", "prices"))
+    if "users" in summaries:
+        funnel = partial(funnel_from_flags, summaries["users"])
+        abandonment = partial(abandonment_from_flags, summaries["users"])
+        activity = partial(activity_from_counts, summaries["users"], config)
+    else:
         funnel = partial(purchase_funnel, events)
         abandonment = partial(cart_abandonment, events)
         activity = partial(user_activity_distribution, events, config)
-    else:
-        funnel = partial(funnel_from_flags, user_summary)
-        abandonment = partial(abandonment_from_flags, user_summary)
-        activity = partial(activity_from_counts, user_summary, config)
     return {
-        "event_type_distribution": lambda: event_type_distribution(events),
-        "top_categories": lambda: top_categories(events, config),
+        "event_type_distribution": lambda: event_type_distribution(times),
+        "top_categories": lambda: top_categories(attributes, config),
         "purchase_funnel": funnel,
-        "daily_event_volume": lambda: daily_event_volume(events),
-        "price_histogram": lambda: price_histogram(events, config),
-        "top_brands": lambda: top_brands(events, config),
+        "daily_event_volume": lambda: daily_event_volume(times),
+        "price_histogram": lambda: price_histogram(prices, config),
+        "top_brands": lambda: top_brands(attributes, config),
         "user_activity_distribution": activity,
-        "hourly_event_trend": lambda: hourly_event_trend(events),
-        "top_converting_categories": lambda: top_converting_categories(events, config),
+        "hourly_event_trend": lambda: hourly_event_trend(times),
+        "top_converting_categories": lambda: top_converting_categories(attributes, config),
         "cart_abandonment": abandonment,
     }
 
@@ -285,23 +309,23 @@ def run_eda_reports(
 ) -> dict[str, DataFrame | None]:
     """Run every report into ``output_dir/<name>``, skipping any that fails.
 
-    The per-user summary is written once to ``output_dir/_user_summary`` and
-    three reports read it, so the log is shuffled by user only once. Each
-    report is written as its own Parquet table, so a failure surfaces here
-    (it is logged and the rest still run) and readers get the stored result.
-    A failed report maps to None; if the summary itself fails, the reports
-    that need it regroup the log instead.
+    Four summaries are written once to ``output_dir/_summaries``, and all reports
+    read these: the log itself is read four times. Each report is written as its
+    own Parquet table, so a failure surfaces here (it is logged and the rest
+    still run) and readers get the stored result. A failed report maps to None;
+    where a summary fails, its reports read the log instead.
     """
     spark = events.sparkSession
-    summary_path = f"{output_dir}/_user_summary"
-    try:
-        user_event_summary(events).write.mode("errorifexists").parquet(summary_path)
-        summary = spark.read.parquet(summary_path)
-    except Exception:
-        log.exception("user summary failed; the user reports will regroup the log")
-        summary = None
+    summaries = {}
+    for name, plan in {"users": user_event_summary(events), **log_summaries(events)}.items():
+        path = f"{output_dir}/_summaries/{name}"
+        try:
+            plan.write.mode("errorifexists").parquet(path)
+            summaries[name] = spark.read.parquet(path)
+        except Exception:
+            log.exception("summary %s failed; its reports will read the log", name)
     results: dict[str, DataFrame | None] = {}
-    for name, plan in eda_report_plans(events, config, summary).items():
+    for name, plan in eda_report_plans(events, config, summaries).items():
         path = f"{output_dir}/{name}"
         try:
             plan().write.mode("errorifexists").parquet(path)

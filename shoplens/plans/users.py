@@ -42,8 +42,11 @@ def _count_if(cond: Column) -> Column:
     return F.count_if(cond).cast("bigint")
 
 
-def user_product_activity(events: DataFrame, with_dayparts: bool = False) -> DataFrame:
-    """One row per (user_id, product_id): event counts, spend and last time.
+PAIR = ("user_id", "product_id")
+
+
+def user_product_activity(events: DataFrame, with_dayparts: bool = False, keys: tuple[str, ...] = PAIR) -> DataFrame:
+    """One row per ``keys``, (user_id, product_id): event counts, spend and last time.
 
     Columns: user_id, product_id, events, view_count, cart_count,
     purchase_count, spend (exact decimal sum of purchase prices, NULL when
@@ -62,7 +65,20 @@ def user_product_activity(events: DataFrame, with_dayparts: bool = False) -> Dat
     if with_dayparts:
         part = daypart(event_hour(F.col("event_time")))
         aggs += [_count_if(part == F.lit(name)).alias(name) for name in DAYPART_COLUMNS]
-    return events.groupBy("user_id", "product_id").agg(*aggs)
+    return events.groupBy(*keys).agg(*aggs)
+
+
+def activity_summary(events: DataFrame) -> DataFrame:
+    """One row per user, product and category, from which the user and the
+    interaction features follow. Written once, it saves reading the log again."""
+    return user_product_activity(events, with_dayparts=True, keys=(*PAIR, "category_id"))
+
+
+def pairs_from_summary(summary: DataFrame) -> DataFrame:
+    """The (user, product) rows of ``user_product_activity`` from a summary."""
+    latest = ("last_event_time", "last_purchase_time")
+    sums = [c for c in summary.columns if c not in (*PAIR, "category_id", *latest)]
+    return summary.groupBy(*PAIR).agg(*[F.sum(c).alias(c) for c in sums], *[F.max(c).alias(c) for c in latest])
 
 
 def _user_rollup(pairs: DataFrame, with_dayparts: bool) -> DataFrame:
@@ -185,14 +201,13 @@ def user_category_counts(events: DataFrame) -> DataFrame:
     )
 
 
-def user_category_scores(events: DataFrame, weights: tuple[int, int, int] = DEFAULT_FEATURES.weights) -> DataFrame:
+def user_category_scores(counts: DataFrame, weights: tuple[int, int, int] = DEFAULT_FEATURES.weights) -> DataFrame:
     """Weighted engagement per (user_id, category_key), zero scores kept.
 
     category_key is one-to-one with category_id (a bigint's digits, or the
     word 'unknown' for NULL), so the (user, category_id) counts need no
     second grouping.
     """
-    counts = user_category_counts(events)
     return counts.select(
         "user_id",
         category_key(F.col("category_id")).alias("category_key"),
@@ -205,18 +220,18 @@ def user_category_preferences(events: DataFrame, config: FeatureConfig = DEFAULT
 
     One row per (user_id, category_key); 0 when the user's total is 0.
     """
-    scores = user_category_scores(events, config.weights)
+    scores = user_category_scores(user_category_counts(events), config.weights)
     shares = share_of_total(scores, ["user_id"], "score", "preference_pct")
     return shares.select("user_id", "category_key", "preference_pct")
 
 
-def category_preference_maps(events: DataFrame, config: FeatureConfig = DEFAULT_FEATURES) -> DataFrame:
+def category_preference_maps(counts: DataFrame, config: FeatureConfig = DEFAULT_FEATURES) -> DataFrame:
     """Per user, a map from category_key to percent, keys in ascending order.
 
     The per-user collection holds one entry per category the user touched,
     so its size is bounded by the category count, not by the user's events.
     """
-    scores = user_category_scores(events, config.weights)
+    scores = user_category_scores(counts, config.weights)
     per_user = scores.groupBy("user_id").agg(
         F.array_sort(F.collect_list(F.struct("category_key", "score"))).alias("entries"),
         F.sum("score").alias("total"),
@@ -250,17 +265,30 @@ def user_hour_counts(events: DataFrame) -> DataFrame:
 def user_features(
     events: DataFrame, now: dt.datetime, config: FeatureConfig = DEFAULT_FEATURES
 ) -> DataFrame:
-    """The nested user feature table, one row per user with events.
-
-    Joins three per-user aggregates, all hash-partitioned on user_id, so the
-    joins add no exchange of their own: the pair rollup (counts, spend,
-    recency, dayparts), purchase days, and category maps.
-    """
+    """The nested user feature table, one row per user with events."""
     pairs = user_product_activity(events, with_dayparts=True)
+    return _joined_features(pairs, purchase_days(events), user_category_counts(events), now, config)
+
+
+def user_features_from_summary(
+    summary: DataFrame, days: DataFrame, now: dt.datetime, config: FeatureConfig = DEFAULT_FEATURES
+) -> DataFrame:
+    """The same table from a written ``activity_summary`` and ``purchase_days``."""
+    counts = summary.groupBy("user_id", "category_id").agg(
+        *[F.sum(c).alias(c) for c in ("view_count", "cart_count", "purchase_count")])
+    return _joined_features(pairs_from_summary(summary), days, counts, now, config)
+
+
+def _joined_features(
+    pairs: DataFrame, days: DataFrame, categories: DataFrame, now: dt.datetime, config: FeatureConfig
+) -> DataFrame:
+    """Join three per-user aggregates, all hash-partitioned on user_id, so that the
+    joins add no exchange of their own: the pair rollup (counts, spend, recency,
+    dayparts), purchase days, and category maps."""
     users = _with_rates(_user_rollup(pairs, with_dayparts=True))
-    users = users.join(purchase_days(events), "user_id", "left")
+    users = users.join(days, "user_id", "left")
     users = _rfm_columns(users, config)
-    users = users.join(category_preference_maps(events, config), "user_id", "left")
+    users = users.join(category_preference_maps(categories, config), "user_id", "left")
     return nest_user_features(users, now)
 
 

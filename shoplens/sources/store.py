@@ -38,6 +38,12 @@ def run_timestamp() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write once what several later steps read."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def merge_by_key(store: DataFrame, updates: DataFrame, keys: Sequence[str], now: dt.datetime | None) -> DataFrame:
     """Upsert ``updates`` into ``store`` by ``keys``.
 
@@ -50,11 +56,18 @@ def merge_by_key(store: DataFrame, updates: DataFrame, keys: Sequence[str], now:
     Plan: the stored rows whose key is not being updated (an anti join on
     the keys), unioned with the updates. Both sides shuffle on the keys.
     """
-    columns = store.columns
+    return _in_layout(store, updates, now).unionByName(_others(store, updates, keys))
+
+
+def _in_layout(store: DataFrame, updates: DataFrame, now: dt.datetime | None) -> DataFrame:
+    """``updates`` with the store's columns, stamped with ``now``."""
     fresh = updates if now is None else updates.withColumn("last_updated", F.lit(now).cast("timestamp_ntz"))
-    fresh = fresh.select(*[F.col(c).cast(store.schema[c].dataType).alias(c) for c in columns])
-    kept = store.join(updates.select(*keys), list(keys), "left_anti").select(*columns)
-    return fresh.unionByName(kept)
+    return fresh.select(*[F.col(c).cast(store.schema[c].dataType).alias(c) for c in store.columns])
+
+
+def _others(store: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Stored rows whose key is not updated."""
+    return store.join(updates.select(*keys), list(keys), "left_anti").select(*store.columns)
 
 
 class VersionedStore:
@@ -114,16 +127,34 @@ class VersionedStore:
         let key lookups skip row groups.
         """
         now = now or run_timestamp()
-        version = f"v-{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-        df.sortWithinPartitions(*self.keys).write.mode("errorifexists").parquet(f"{self.root}/{version}")
+        version = self._new_version(now)
+        self._write(df, version)
+        self._publish(version, now)
+        return version
+
+    def _new_version(self, now: dt.datetime) -> str:
+        return f"v-{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+    def _write(self, df: DataFrame, version: str, mode: str = "errorifexists") -> None:
+        df.sortWithinPartitions(*self.keys).write.mode(mode).parquet(f"{self.root}/{version}")
+
+    def _publish(self, version: str, now: dt.datetime) -> None:
         log_row = self.spark.createDataFrame([(version, run_timestamp(), now)], COMMIT_SCHEMA)
         log_row.coalesce(1).write.mode("append").parquet(self.commit_log)
-        return version
 
     def upsert(self, updates: DataFrame, now: dt.datetime, base: DataFrame | None = None) -> str:
-        """Merge ``updates`` into the current table (or ``base``) and commit."""
+        """Merge ``updates`` into the current table (or ``base``) and commit.
+
+        The updates are written first, so that they are built only once: the
+        stored rows to keep are then found by the keys as written.
+        """
         current = base if base is not None else self.read()
-        return self.commit(merge_by_key(current, updates, self.keys, now), now)
+        version = self._new_version(now)
+        self._write(_in_layout(current, updates, now), version)
+        written = self.spark.read.schema(current.schema).parquet(f"{self.root}/{version}")
+        self._write(_others(current, written, self.keys), version, "append")
+        self._publish(version, now)
+        return version
 
 
 def stamp(now: dt.datetime) -> Column:

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from shoplens.jobs import stores
-from shoplens.plans import refresh
+from shoplens.plans import refresh, users
 from shoplens.sources.store import VersionedStore, merge_by_key
 
 SCHEMA = "k bigint, a string, b double, last_updated timestamp_ntz"
@@ -56,11 +56,13 @@ def test_incremental_refresh_touches_only_stale_users(spark, sf001):
     prior = stores.stored_users(spark, sf001)
     events = stores.feature_events(spark, sf001)
     stale = {r.user_id for r in refresh.refresh_set(events, prior).collect()}
-    merged = refresh.incremental_user_refresh(events, prior, NOW)
-    changed = {r.user_id for r in merged.filter(F.col("last_updated") == F.lit(NOW)).collect()}
-    assert changed == stale
+    merged = stores.incremental_feature_refresh(spark, sf001)
     before = {r.user_id: r for r in prior.collect()}
     after = {r.user_id: r for r in merged.collect()}
+    now = max(r.last_updated for r in after.values())
+    assert {u for u, row in after.items() if row.last_updated == now} == stale
+    built = {r.user_id: r for r in users.user_features(events, now).collect()}
+    assert all(after[u] == built[u] for u in stale)
     assert set(before) <= set(after)
     assert all(after[u] == row for u, row in before.items() if u not in stale)
 
