@@ -163,7 +163,28 @@ class RecommendationConfig:
     seed: int = 42
 
 
+@dataclass(frozen=True)
+class SegmentationConfig:
+    """Parameters of the learned user segments: the best of ``runs`` is kept."""
+
+    groups: int = 8
+    features: tuple[str, ...] = (
+        "view_count",
+        "cart_count",
+        "purchase_count",
+        "unique_products_interacted",
+        "frequency",
+        "monetary",
+        "recency",
+    )
+    as_they_are: tuple[str, ...] = ("recency",)
+    runs: int = 8
+    steps: int = 100
+    seed: int = 42
+
+
 DEFAULT_FEATURES = FeatureConfig()
+DEFAULT_SEGMENTATION = SegmentationConfig()
 DEFAULT_RECOMMENDATIONS = RecommendationConfig()
 DEFAULT_REPORTS = ReportConfig()
 DEFAULT_PRODUCT_REPORTS = ProductReportConfig()

@@ -196,8 +196,7 @@ def predict_from_event_log(
     root = root or run_folder(spark, "predict_from_event_log")
     events = read_events(spark, folder)
     recent = since(events, DEFAULT_FEATURES.cutoff)
-    rfm = users.user_rfm(recent).select("user_id", "recency", "frequency", "monetary")
-    features = written(users.user_activity(recent).join(rfm, "user_id"), f"{root}/features")
+    features = written(users.flat_features(recent), f"{root}/features")
 
     bought = lab.purchases(events)
     windows = lab.label_windows(features.select("user_id", F.struct("recency").alias("rfm_metrics")), bought, config.label_days)
@@ -229,10 +228,8 @@ def fixed_anchor_matrix(events: DataFrame, anchor: dt.datetime) -> DataFrame:
     """Features from events in [cutoff, anchor] (recency to the anchor) and labels."""
     window = between_times(events, DEFAULT_FEATURES.cutoff, anchor)
     config = FeatureConfig(cutoff=DEFAULT_FEATURES.cutoff, as_of=anchor)
-    activity = users.user_activity(window)
-    rfm = users.user_rfm(window, config).select("user_id", "recency", "frequency", "monetary")
     labels = lab.fixed_anchor_labels(events, anchor)
-    return activity.join(rfm, "user_id").join(labels, "user_id")
+    return users.flat_features(window, config).join(labels, "user_id")
 
 
 def fixed_anchor_purchase_model(spark: SparkSession, folder: str, anchor: dt.datetime = FIXED_ANCHOR) -> DataFrame:

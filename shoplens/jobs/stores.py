@@ -11,9 +11,10 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.jobs.features import feature_events
-from shoplens.plans import interactions, products, refresh, stored, users
+from shoplens.plans import interactions, products, refresh, segments, stored, users
 from shoplens.schema import (
     INTERACTION_FEATURES_SCHEMA,
     INTERACTION_KEY,
@@ -21,9 +22,10 @@ from shoplens.schema import (
     PRODUCT_KEY,
     USER_FEATURES_SCHEMA,
     USER_KEY,
+    USER_SEGMENTS_SCHEMA,
 )
 from shoplens.session import ensure_utc, run_folder
-from shoplens.sources.store import VersionedStore, run_timestamp, written
+from shoplens.sources.store import VersionedStore, run_timestamp, stamp, written
 from shoplens.sources.tables import INTERACTION_STORE, PRODUCT_STORE, USER_STORE, read_table
 
 log = logging.getLogger(__name__)
@@ -122,6 +124,24 @@ def incremental_feature_refresh(spark: SparkSession, folder: str, root: str | No
     return store.read()
 
 
+def segment_users(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Learn groups of users who behave alike; segment 1 is the largest.
+
+    Writes the user_segments store, and the segments' sizes and mean features
+    beside it. Returns the segments of this run.
+    """
+    now, work = run_timestamp(), run_folder(spark, "segment_users")
+    root = root or work
+    features = written(users.flat_features(feature_events(spark, folder)), f"{work}/features")
+    groups = written(segments.user_groups(segments.scaled_points(features)), f"{work}/groups")
+    found = segments.numbered_by_size(groups)
+    store = VersionedStore(spark, f"{root}/user_segments", USER_KEY, USER_SEGMENTS_SCHEMA)
+    store.upsert(found, now)
+    current = store.read().filter(F.col("last_updated") == stamp(now)).select("user_id", "segment")
+    segments.segment_profiles(current, features).withColumn("built_at", stamp(now)).write.mode("append").parquet(f"{root}/segment_profiles")
+    return current
+
+
 def segment_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Stored users moved between RFM segments by a fresh build."""
     return refresh.segment_transitions(stored_users(spark, folder), users.user_rfm(feature_events(spark, folder)))

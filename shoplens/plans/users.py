@@ -179,6 +179,12 @@ def user_rfm(events: DataFrame, config: FeatureConfig = DEFAULT_FEATURES) -> Dat
     )
 
 
+def flat_features(events: DataFrame, config: FeatureConfig = DEFAULT_FEATURES) -> DataFrame:
+    """Activity and recency, frequency, monetary in one flat row per user."""
+    rfm = user_rfm(events, config).select("user_id", "recency", "frequency", "monetary")
+    return user_activity(events).join(rfm, "user_id")
+
+
 def segment_revenue(rfm: DataFrame) -> DataFrame:
     """Users and revenue (exact, to cents) per RFM segment held by a user."""
     return rfm.groupBy("segment").agg(

@@ -149,3 +149,12 @@ RECOMMENDATIONS_SCHEMA = T.StructType(
         T.StructField("last_updated", T.TimestampNTZType()),
     ]
 )
+
+# One row per user: the learned group of users who behave alike.
+USER_SEGMENTS_SCHEMA = T.StructType(
+    [
+        T.StructField("user_id", T.LongType()),
+        T.StructField("segment", T.IntegerType()),
+        T.StructField("last_updated", T.TimestampNTZType()),
+    ]
+)
