@@ -8,8 +8,6 @@ later one from the newest before it. Without ``root`` a fresh folder is taken.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,12 +22,10 @@ from shoplens.schema import (
     USER_KEY,
     USER_SEGMENTS_SCHEMA,
 )
-from shoplens.session import ensure_utc, run_folder
+from shoplens.session import ensure_utc, run_folder, side_by_side
 from shoplens.sources.store import VersionedStore, run_timestamp, stamp, written
 from shoplens.sources.tables import INTERACTION_STORE, PRODUCT_STORE, USER_STORE, read_table
 
-log = logging.getLogger(__name__)
-
 
 def stored_users(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
@@ -195,15 +191,8 @@ def build_all_features(spark: SparkSession, folder: str) -> DataFrame:
         "users_per_product_histogram": interactions.users_per_product_histogram(pair_table),
         "users_per_product_density": interactions.users_per_product_density(pair_table),
     }
-    rows = []
-    for name, df in tables.items():
-        rows.append((name, "table", df.count(), None))
-    for name, df in summaries.items():
-        path = f"{root}/reports/{name}"
-        try:
-            df.write.parquet(path)
-            rows.append((name, "report", spark.read.parquet(path).count(), path))
-        except Exception:
-            log.exception("summary %s failed; continuing", name)
-            rows.append((name, "report", None, None))
+    paths = {name: f"{root}/reports/{name}" for name in summaries}
+    reports = side_by_side({name: lambda df=df, path=paths[name]: written(df, path).count() for name, df in summaries.items()})
+    rows = [(name, "table", df.count(), None) for name, df in tables.items()]
+    rows += [(name, "report", n, paths[name] if n is not None else None) for name, n in reports.items()]
     return spark.createDataFrame(rows, "output string, kind string, rows bigint, path string")

@@ -8,7 +8,6 @@ per distinct column.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 from functools import partial
 
@@ -22,8 +21,8 @@ from shoplens.operators.distributions import histogram
 from shoplens.operators.filters import is_type, known, of_type, price_range
 from shoplens.operators.ranking import cap_rows, top_k
 from shoplens.schema import EVENT_COLUMNS
-
-log = logging.getLogger(__name__)
+from shoplens.session import side_by_side
+from shoplens.sources.store import written
 
 STAGES = (("View", VIEW), ("Cart", CART), ("Purchase", PURCHASE))
 
@@ -315,25 +314,13 @@ def run_eda_reports(
     still run) and readers get the stored result. A failed report maps to None;
     where a summary fails, its reports read the log instead.
     """
-    spark = events.sparkSession
-    summaries = {}
-    for name, plan in {"users": user_event_summary(events), **log_summaries(events)}.items():
-        path = f"{output_dir}/_summaries/{name}"
-        try:
-            plan.write.mode("errorifexists").parquet(path)
-            summaries[name] = spark.read.parquet(path)
-        except Exception:
-            log.exception("summary %s failed; its reports will read the log", name)
-    results: dict[str, DataFrame | None] = {}
-    for name, plan in eda_report_plans(events, config, summaries).items():
-        path = f"{output_dir}/{name}"
-        try:
-            plan().write.mode("errorifexists").parquet(path)
-            results[name] = spark.read.parquet(path)
-        except Exception:
-            log.exception("report %s failed; continuing with the others", name)
-            results[name] = None
-    return results
+    def stored(plan: Callable[[], DataFrame], name: str) -> Callable[[], DataFrame]:
+        return lambda: written(plan(), f"{output_dir}/{name}")
+
+    plans = {"users": user_event_summary(events), **log_summaries(events)}
+    summaries = side_by_side({name: stored(lambda df=df: df, f"_summaries/{name}") for name, df in plans.items()})
+    summaries = {name: df for name, df in summaries.items() if df is not None}
+    return side_by_side({name: stored(plan, name) for name, plan in eda_report_plans(events, config, summaries).items()})
 
 
 def eda_summary(results: dict[str, DataFrame | None]) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,9 +43,14 @@ def user_groups(points: DataFrame, config: SegmentationConfig = DEFAULT_SEGMENTA
         return points.select("user_id", F.xxhash64(*config.features).alias("group"))
     vectors = VectorAssembler(inputCols=list(config.features), outputCol="point").transform(points).select("user_id", "point")
     vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)  # read in every step of every run
+
+    def learn(run: int) -> KMeansModel:
+        means = KMeans(featuresCol="point", predictionCol="group", k=config.groups, maxIter=config.steps, tol=1e-4)
+        return means.setSeed(config.seed + run).fit(vectors)
+
     try:
-        means = KMeans(featuresCol="point", predictionCol="group", k=config.groups, maxIter=config.steps, tol=1e-6)
-        runs = [means.setSeed(config.seed + run).fit(vectors) for run in range(config.runs)]
+        with ThreadPoolExecutor(config.runs) as pool:  # the steps are short, so the runs share the cluster
+            runs = list(pool.map(learn, range(config.runs)))
     finally:
         vectors.unpersist()
     # A run that lost a group comes last.

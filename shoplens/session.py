@@ -8,11 +8,18 @@ the session; only a local session without one gets a fresh folder of its own.
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+Result = TypeVar("Result")
+
 # Settings every shoplens job relies on: UTC wall-clock times and adaptive
 # execution (partition coalescing and skew-join splitting at run time).
 SESSION_SETTINGS = {
@@ -62,3 +69,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the shared root."""
     return f"{checkpoint_root(spark)}/shoplens/{job}/{uuid.uuid4().hex}"
+
+
+def side_by_side(tasks: dict[str, Callable[[], Result]], threads: int = 8) -> dict[str, Result | None]:
+    """Run independent small jobs at once, so that they share the cluster.
+
+    A task that fails is logged and gives None; the others go on.
+    """
+    def attempt(name: str) -> Result | None:
+        try:
+            return tasks[name]()
+        except Exception:
+            log.exception("%s failed; the others go on", name)
+            return None
+
+    with ThreadPoolExecutor(threads) as pool:
+        return dict(zip(tasks, pool.map(attempt, tasks), strict=True))
