@@ -291,6 +291,21 @@ def leaks(words: Column, benchmark: pd.DataFrame, space: np.ndarray, weights: np
     sizes, told_by = np.array([len(w) for w in item_words]), np.array([len(w) for w in telling])
     reach = -(-sizes // STEP)
 
+    # The items' telling words in order, each with the items that hold it.
+    held_by = np.repeat(np.arange(len(items)), told_by)
+    held = np.concatenate([np.empty(0, np.uint32), *telling])
+    held_by, held = held_by[np.argsort(held, kind="stable")], np.sort(held)
+    is_held = np.zeros(1 << 16, dtype=bool)
+    is_held[held >> 16] = True
+
+    def lacking(words: np.ndarray) -> np.ndarray:
+        """How many of each item's telling words are not among ``words``."""
+        known = np.unique(words[is_held[words >> 16]])
+        first = np.searchsorted(held, known)
+        n = np.searchsorted(held, known, "right") - first
+        own = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+        return told_by - np.bincount(held_by[own], minlength=len(items))
+
     def told(words: np.ndarray, passage: np.ndarray, item: np.ndarray, share: np.ndarray) -> np.ndarray:
         """Whether the runs around each passage can hold ``share`` of the item's words."""
         own, row = np.unique(item, return_inverse=True)
@@ -301,19 +316,30 @@ def leaks(words: Column, benchmark: pd.DataFrame, space: np.ndarray, weights: np
         end = np.minimum(passage + STEPS + reach[item] - first, runs.shape[1])
         return sums[row, end] - sums[row, np.maximum(passage - reach[item] - first, 0)] >= told_by[item] - (1 - share) * sizes[item] - 1e-6
 
-    def search(words: np.ndarray, runs: np.ndarray) -> dict[int, float]:
+    def search(words: np.ndarray) -> dict[int, float]:
         found: dict[int, float] = {}
-        passages, runs = _unit(_joined_runs(runs)), _unit(runs)
         replied, replied_owner = answers(words)
-        for first in range(0, len(runs), 512):
-            close = np.flatnonzero(passages[first : first + 512] @ wanted >= NEAR)
-            alone = np.flatnonzero(runs[first : first + 512] @ wanted_runs >= NEAR_RUN)
+        passages = runs = None
+        for first in range(0, -(-len(words) // STEP), 512):
+            # Most items lack too many words here to be a leak, wherever they stood.
+            part = words[max(0, first - reach.max()) * STEP : (first + 512 + STEPS + reach.max()) * STEP]
+            missing = lacking(part) - 1e-6
+            open_items = missing <= (1 - COVERED) * sizes
             a, b = np.searchsorted(replied, (first, first + 512))
-            if not len(close) + len(alone) + b - a:
+            answered_here = a + np.flatnonzero((missing <= (1 - PARAPHRASED) * sizes)[replied_owner[a:b]])
+            columns, run_columns = np.flatnonzero(open_items[owner]), np.flatnonzero(open_items[run_owner])
+            if not len(columns) + len(answered_here):
+                continue
+            if runs is None:
+                runs = runs_of([words])[0]
+                passages, runs = _unit(_joined_runs(runs)), _unit(runs)
+            close, query = np.nonzero(passages[first : first + 512] @ wanted[:, columns] >= NEAR)
+            alone, run_query = np.nonzero(runs[first : first + 512] @ wanted_runs[:, run_columns] >= NEAR_RUN)
+            if not len(close) + len(alone) + len(answered_here):
                 continue
-            passage = np.concatenate((close // len(owner) + first, alone // max(1, len(run_owner)) + first, replied[a:b]))
-            owners = np.concatenate((owner[close % len(owner)], run_owner[alone % max(1, len(run_owner))], replied_owner[a:b]))
-            share = np.repeat((COVERED, PARAPHRASED), (len(close) + len(alone), b - a))
+            passage = np.concatenate((close + first, alone + first, replied[answered_here]))
+            owners = np.concatenate((owner[columns[query]], run_owner[run_columns[run_query]], replied_owner[answered_here]))
+            share = np.repeat((COVERED, PARAPHRASED), (len(close) + len(alone), len(answered_here)))
             kept = told(words, passage, owners, share)
             for at, i in dict.fromkeys(zip((passage[kept] * STEP).tolist(), owners[kept].tolist(), strict=True)):
                 item, size = items[i], len(items[i].words)
@@ -325,11 +351,10 @@ def leaks(words: Column, benchmark: pd.DataFrame, space: np.ndarray, weights: np
     @F.pandas_udf("array<struct<item_id:long,similarity:double>>")
     def find(texts: pd.Series) -> pd.Series:
         out = []
-        for i in range(0, len(texts), 128):
-            words = [np.frombuffer(t, dtype="<u4") for t in texts.iloc[i : i + 128]]
-            for own, runs in zip(words, runs_of(words), strict=True):
-                found = search(own, runs) if len(own) and items else {}
-                out.append([{"item_id": k, "similarity": v} for k, v in sorted(found.items())])
+        for text in texts:
+            words = np.frombuffer(text, dtype="<u4")
+            found = search(words) if len(words) and items else {}
+            out.append([{"item_id": k, "similarity": v} for k, v in sorted(found.items())])
         return pd.Series(out, dtype=object)
 
     return find(words)
