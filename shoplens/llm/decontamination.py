@@ -2,7 +2,7 @@
 
 Documents are cut into passages, and passages become TF-IDF vectors over hashed
 words. A randomised singular value decomposition of all passages of the corpus,
-computed in two passes over them, gives a latent space of a few dozen
+computed in one pass over them, gives a latent space of a few dozen
 dimensions. Passages close to a benchmark item there are candidates, and so are
 those that hold an item's answer, since a paraphrase may share few other words;
 the words around them are then compared with the item's in order. A document leaks an item
@@ -98,8 +98,8 @@ def _weighted(features: np.ndarray, starts: np.ndarray, weights: np.ndarray, bas
 def _batches(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Passages of many texts at once."""
     for batch in batches:
-        for i in range(0, len(batch), 256):
-            features, starts = _passages([np.frombuffer(w, dtype="<u4") for w in batch["words"].iloc[i : i + 256]])
+        for i in range(0, len(batch), 16):  # few enough to stay in the processor's cache
+            features, starts = _passages([np.frombuffer(w, dtype="<u4") for w in batch["words"].iloc[i : i + 16]])
             if len(features):
                 yield features, starts
 
@@ -169,18 +169,18 @@ def latent_space(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             total[own] += np.add.reduceat(runs[run_of], first, axis=0) * weights[own][:, None]
         return total
 
-    basis, _ = np.linalg.qr(_sums(words, sketch, FEATURES))
-    ranged = (weights[:, None] * basis).astype(np.float32)
-
-    def squares(batches: Iterator[tuple]) -> np.ndarray:
-        total = np.zeros((RANK, RANK))
-        for features, starts in batches:
-            runs = _weighted(features, starts, weights, ranged)
-            total += runs.T @ runs
-        return total
-
-    values, turns = np.linalg.eigh(_sums(words, squares, RANK))
-    return (ranged @ (turns / np.sqrt(np.maximum(values, 1e-6 * values.max() + 1e-12)))).astype(np.float32), weights
+    # The product of the passages with themselves has no negative direction, so its
+    # largest ones follow from this one sketch (Nystroem's approximation).
+    found = _sums(words, sketch, FEATURES)
+    random = start / weights[:, None]
+    shift = 1e-6 * np.linalg.norm(found) + 1e-12
+    found += shift * random
+    inner = random.T @ found
+    values, turns = np.linalg.eigh((inner + inner.T) / 2)
+    root = found @ (turns / np.sqrt(np.maximum(values, 1e-9 * values.max())))
+    basis, sizes, _ = np.linalg.svd(root, full_matrices=False)
+    scale = np.sqrt(np.maximum(sizes**2 - shift, 1e-6 * sizes.max() ** 2))
+    return (weights[:, None] * basis / scale).astype(np.float32), weights
 
 
 def common_subsequence(positions: dict[int, int], size: int, words: list[int]) -> int:
@@ -273,13 +273,29 @@ def leaks(words: Column, benchmark: pd.DataFrame, space: np.ndarray, weights: np
     answered, keys = answered[np.argsort(keys)], np.sort(keys)
     is_key = np.zeros(1 << 16, dtype=bool)
     is_key[keys >> 16] = True
+    replies = [np.array(items[i].answer, np.uint32) for i in answered]
+    offset = np.array([np.flatnonzero(r == key)[0] for r, key in zip(replies, keys, strict=True)], np.int64)
+    length = np.array([len(r) for r in replies], np.int64)
+    ends = np.array([(r[0], r[-1]) for r in replies], np.uint32).reshape(-1, 2)
 
     def answers(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Passages that hold an item's whole answer, and the items."""
         at = np.flatnonzero(is_key[words >> 16])
         first = np.searchsorted(keys, words[at])
         n = np.searchsorted(keys, words[at], "right") - first
         own = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
-        return np.maximum(np.repeat(at, n) // STEP - 1, 0), answered[own]
+        start = np.repeat(at, n) - offset[own]
+        inside = (start >= 0) & (start + length[own] <= len(words))
+        start, own = start[inside], own[inside]
+        alike = (words[start] == ends[own, 0]) & (words[start + length[own] - 1] == ends[own, 1])
+        start, own = start[alike], own[alike]
+        whole = length[own] <= 2
+        for k in np.flatnonzero(~whole):
+            whole[k] = np.array_equal(words[start[k] : start[k] + length[own[k]]], replies[own[k]])
+        start, own = start[whole], own[whole]
+        passage = np.maximum((start + offset[own]) // STEP - 1, 0)
+        order = np.argsort(passage, kind="stable")
+        return passage[order], answered[own[order]]
 
     # A candidate is compared word by word only if the telling words around it
     # leave room for a leak: all but the share that a leak may lack must be
