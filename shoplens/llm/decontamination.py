@@ -89,17 +89,11 @@ def _passages(words: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return joined, np.concatenate([np.empty(0, np.int64), *starts])
 
 
-def _weighted(features: np.ndarray, starts: np.ndarray, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """Each run's TF-IDF vector, scaled to length one, times ``basis``."""
-    runs = np.add.reduceat(basis[features], starts, axis=0)
-    return runs / np.sqrt(np.add.reduceat(weights[features] ** 2, starts) + 1e-9)[:, None].astype(np.float32)
-
-
 def _batches(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Passages of many texts at once."""
     for batch in batches:
-        for i in range(0, len(batch), 16):  # few enough to stay in the processor's cache
-            features, starts = _passages([np.frombuffer(w, dtype="<u4") for w in batch["words"].iloc[i : i + 16]])
+        for i in range(0, len(batch), 8):  # few enough to stay in the processor's cache
+            features, starts = _passages([np.frombuffer(w, dtype="<u4") for w in batch["words"].iloc[i : i + 8]])
             if len(features):
                 yield features, starts
 
@@ -154,20 +148,20 @@ def latent_space(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Latent coordinates and weight of every hashed word, from all texts' ``words``."""
     weights = _idf(words)
     start = weights[:, None] * np.random.default_rng(0).standard_normal((FEATURES, RANK), dtype=np.float32)
+    squared = weights**2
 
     def sketch(batches: Iterator[tuple]) -> np.ndarray:
         """Passages, transposed, times passages times random vectors."""
-        total = np.zeros((FEATURES, RANK))
+        total = np.zeros((FEATURES, RANK), np.float32)
         for features, starts in batches:
-            scale = np.sqrt(np.add.reduceat(weights[features] ** 2, starts) + 1e-9).astype(np.float32)
-            runs = _weighted(features, starts, weights, start) / scale[:, None]
+            norms = np.add.reduceat(squared[features], starts) + np.float32(1e-9)
+            runs = np.add.reduceat(start[features], starts, axis=0) / norms[:, None]
             order = np.argsort(features.astype(np.uint16), kind="stable")
             run_of = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(features)))[order]
             ordered = features[order]
             first = np.flatnonzero(np.diff(ordered, prepend=-1))
-            own = ordered[first]
-            total[own] += np.add.reduceat(runs[run_of], first, axis=0) * weights[own][:, None]
-        return total
+            total[ordered[first]] += np.add.reduceat(runs[run_of], first, axis=0)
+        return total * weights[:, None]
 
     # The product of the passages with themselves has no negative direction, so its
     # largest ones follow from this one sketch (Nystroem's approximation).
@@ -278,13 +272,15 @@ def leaks(words: Column, benchmark: pd.DataFrame, space: np.ndarray, weights: np
     length = np.array([len(r) for r in replies], np.int64)
     ends = np.array([(r[0], r[-1]) for r in replies], np.uint32).reshape(-1, 2)
 
-    def answers(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Passages that hold an item's whole answer, and the items."""
+    def answers(words: np.ndarray, possible: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Passages that hold the whole answer of a possible item, and the items."""
         at = np.flatnonzero(is_key[words >> 16])
         first = np.searchsorted(keys, words[at])
         n = np.searchsorted(keys, words[at], "right") - first
         own = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
-        start = np.repeat(at, n) - offset[own]
+        open_here = possible[answered[own]]
+        own, at = own[open_here], np.repeat(at, n)[open_here]
+        start = at - offset[own]
         inside = (start >= 0) & (start + length[own] <= len(words))
         start, own = start[inside], own[inside]
         alike = (words[start] == ends[own, 0]) & (words[start + length[own] - 1] == ends[own, 1])
@@ -334,12 +330,16 @@ def leaks(words: Column, benchmark: pd.DataFrame, space: np.ndarray, weights: np
 
     def search(words: np.ndarray) -> dict[int, float]:
         found: dict[int, float] = {}
-        replied, replied_owner = answers(words)
+        # Most items lack too many words here to be a leak, wherever they stood.
+        missing_here = lacking(words) - 1e-6
+        possible = missing_here <= (1 - PARAPHRASED) * sizes
+        if not possible.any():
+            return found
+        replied, replied_owner = answers(words, possible)
         passages = runs = None
         for first in range(0, -(-len(words) // STEP), 512):
-            # Most items lack too many words here to be a leak, wherever they stood.
             part = words[max(0, first - reach.max()) * STEP : (first + 512 + STEPS + reach.max()) * STEP]
-            missing = lacking(part) - 1e-6
+            missing = missing_here if len(part) == len(words) else lacking(part) - 1e-6
             open_items = missing <= (1 - COVERED) * sizes
             a, b = np.searchsorted(replied, (first, first + 512))
             answered_here = a + np.flatnonzero((missing <= (1 - PARAPHRASED) * sizes)[replied_owner[a:b]])
