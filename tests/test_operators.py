@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shoplens.functions.rates import percent
+from shoplens.functions.time import day_label
 from shoplens.operators.distributions import density_curve, histogram
 from shoplens.operators.ranking import key_page, top_k
 from shoplens.plans.reports import hourly_event_trend
@@ -100,3 +101,8 @@ def test_sparse_hourly_trend(spark):
     assert [tuple(r) for r in hourly_event_trend(events, dense=False).collect()] == [(3, 2), (17, 1)]
     dense = hourly_event_trend(events).collect()
     assert len(dense) == 24 and sum(r.events for r in dense) == 3
+
+
+def test_day_label_is_plain_text(spark):
+    times = spark.sql("SELECT TIMESTAMP_NTZ '2019-10-01 23:59:59' AS t UNION ALL SELECT NULL")
+    assert {r[0] for r in times.select(day_label(F.col("t"))).collect()} == {"2019-10-01", None}
