@@ -155,11 +155,12 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int, k
                     part = ids[start : start + capacity]
                     digest = crc32(part.astype("<u4").tobytes())
                     rows.append((doc_id, piece, start, len(part), digest, part.tobytes() if keep_ids else None))
-            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
-            yield out.astype({"doc_id": "Int64"})
+            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
 
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(cut, schema)
+    # Ids pass through pandas as text: beside a null, large numbers would be rounded.
+    schema = "doc_id string, piece int, start long, length long, ids_crc32 long, ids binary"
+    pieces = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(cut, schema)
+    return pieces.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def pack_documents(

@@ -65,7 +65,9 @@ def section_token_counts(docs: DataFrame, vocabulary: str) -> DataFrame:
                     columns.append((np.arange(len(ends)), np.append(0, points[:-1]), points, tokens, crossing))
                     repeats.append(len(ends))
                 out = dict(zip(("section", "start", "end", "n_tokens", "n_crossing"), map(np.concatenate, zip(*columns, strict=True)), strict=True))
-                yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64").iloc[part].repeat(repeats).array, **out})
+                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[part].repeat(repeats).array, **out})
 
-    schema = "doc_id long, section long, start long, end long, n_tokens long, n_crossing long"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(count, schema)
+    # Ids pass through pandas as text: beside a null, large numbers would be rounded.
+    schema = "doc_id string, section long, start long, end long, n_tokens long, n_crossing long"
+    found = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(count, schema)
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))

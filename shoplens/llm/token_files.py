@@ -1,12 +1,13 @@
 """Token files: ids of whole corpora in a compact binary format.
 
-A token folder holds two Parquet tables. ``codebook`` has the code length of
+A token folder holds three Parquet tables. ``codebook`` has the code length of
 each id; the codes are canonical Huffman codes of at most ``MAX_BITS`` bits,
 built from the counts over all documents. ``blocks`` has runs of whole
-documents in ascending id order: the documents' ids and sizes, the number of
-corpus tokens before the block, one bit stream, and the bit offset of every
-``STRIDE``-th code. A block decodes without any other, and the offsets let all
-its stretches decode side by side, one table lookup per code.
+documents in ascending id order: the documents' ids and sizes, the block's part
+of the corpus and the tokens before it there, one bit stream, and the bit offset
+of every ``STRIDE``-th code. ``parts`` has the number of corpus tokens before each
+part. A block decodes without any other, and the offsets let all its stretches
+decode side by side, one table lookup per code.
 """
 
 from __future__ import annotations
@@ -15,8 +16,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from shoplens.llm.common import staged
 from shoplens.llm.tokens import encoder
@@ -25,7 +28,7 @@ MAX_BITS = 20
 STRIDE = 128
 BLOCK_TOKENS = 1 << 18  # a block ends with the document that reaches this size
 PART_TOKENS = 1 << 24  # about what one task encodes
-BLOCKS = "first_token long, doc_ids array<long>, sizes array<long>, offsets array<long>, stream binary"
+BLOCKS = "part int, first_token long, doc_ids array<long>, sizes array<long>, offsets array<long>, stream binary"
 
 
 def code_lengths(counts: np.ndarray, max_bits: int = MAX_BITS) -> np.ndarray:
@@ -114,9 +117,11 @@ def _tokens(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
         for batch in batches:
             ids = [words.encode(text) + end for text in batch["text"]]
             sizes = [len(x) // words.dtype.itemsize for x in ids]
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "size": sizes, "ids": ids})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "size": sizes, "ids": ids})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(encode, "doc_id long, size long, ids binary")
+    # Ids pass through pandas as text: beside a null, large numbers would be rounded.
+    found = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(encode, "doc_id string, size long, ids binary")
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def _counts(tokens: DataFrame, vocabulary: str) -> np.ndarray:
@@ -153,43 +158,38 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int)
     book = [(int(i), int(lengths[i])) for i in np.flatnonzero(lengths)]
     spark.createDataFrame(book, "token long, bits int").coalesce(1).write.parquet(f"{path}/codebook")
 
-    parts = -(-int(counts.sum()) // PART_TOKENS)
-    steps = [i / parts for i in range(1, parts)]
-    bounds = np.array(tokens.approxQuantile("doc_id", steps, 0.1 / parts) if steps else [], dtype=np.float64)
-
-    @F.pandas_udf("int")
-    def part_of(ids: pd.Series) -> pd.Series:
-        values = ids.astype("Int64").to_numpy(np.float64, na_value=-np.inf)
-        return pd.Series(np.searchsorted(bounds, values, side="right"), dtype="int32")
-
-    dealt = tokens.withColumn("part", part_of("doc_id"))
-    sizes = {r["part"]: r["n"] for r in dealt.groupBy("part").agg(F.sum("size").alias("n")).collect()}
-    before = {part: sum(n for p, n in sizes.items() if p < part) for part in sizes}
-
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part, start, doc_ids, texts, held = None, 0, [], [], 0
+        part, start, doc_ids, texts, held = TaskContext.get().partitionId(), 0, [], [], 0
 
         def block() -> pd.DataFrame:
             joined = np.frombuffer(b"".join(texts), dtype=dtype)
             stream, offsets = encode_stream(joined, codes, lengths)
             sizes = [len(t) // dtype.itemsize for t in texts]
-            return pd.DataFrame([(start, doc_ids, sizes, offsets, stream)], columns=["first_token", "doc_ids", "sizes", "offsets", "stream"])
+            row = (part, start, doc_ids, sizes, offsets, stream)
+            return pd.DataFrame([row], columns=["part", "first_token", "doc_ids", "sizes", "offsets", "stream"])
 
         for batch in batches:
-            for doc_id, ids, own in zip(batch["doc_id"].astype("Int64"), batch["ids"], batch["part"], strict=True):
-                if texts and (own != part or held >= BLOCK_TOKENS):
+            for doc_id, ids in zip(batch["doc_id"], batch["ids"], strict=True):
+                if held >= BLOCK_TOKENS:
                     yield block()
                     start, doc_ids, texts, held = start + held, [], [], 0
-                if own != part:
-                    part, start = own, before[own]
-                doc_ids.append(None if doc_id is pd.NA else doc_id)
+                doc_ids.append(None if doc_id is None else int(doc_id))
                 texts.append(ids)
                 held += len(ids) // dtype.itemsize
         if texts:
             yield block()
 
-    in_order = dealt.repartitionByRange(max(1, parts), "part").sortWithinPartitions("part", "doc_id", "ids")
-    in_order.mapInPandas(encode, BLOCKS).write.option("compression", "none").parquet(f"{path}/blocks")
+    # Range partitions are numbered in the order of their ids.
+    parts = max(1, -(-int(counts.sum()) // PART_TOKENS))
+    in_order = tokens.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "ids")
+    blocks = in_order.select(F.col("doc_id").cast("string"), "ids").mapInPandas(encode, BLOCKS)
+    blocks.write.option("compression", "none").parquet(f"{path}/blocks")
+
+    held = F.aggregate("sizes", F.lit(0).cast("long"), lambda total, size: total + size)
+    totals = spark.read.schema(BLOCKS).parquet(f"{path}/blocks").groupBy("part").agg(F.sum(held).alias("n"))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per part
+    starts = totals.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("part_start"))
+    starts.write.parquet(f"{path}/parts")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -212,8 +212,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 ids = decode_stream(row.stream, np.asarray(row.offsets), int(ends[-1]), table)
                 raw = ids.astype("<u4").tobytes()
                 texts = [raw[4 * a : 4 * b] for a, b in zip((ends - sizes).tolist(), ends.tolist(), strict=True)]
-                doc_ids = pd.array([None if pd.isna(i) else int(i) for i in row.doc_ids], dtype="Int64")
-                yield pd.DataFrame({"doc_id": doc_ids, "start": row.first_token + ends - sizes, "n_tokens": sizes, "ids": texts})
+                start = row.part_start + row.first_token + ends - sizes
+                yield pd.DataFrame({"doc_id": row.doc_ids, "start": start, "n_tokens": sizes, "ids": texts})
 
     blocks = spark.read.schema(BLOCKS).parquet(f"{path}/blocks")
-    return blocks.mapInPandas(decode, "doc_id long, start long, n_tokens long, ids binary")
+    starts = spark.read.schema("part int, part_start long").parquet(f"{path}/parts")
+    placed = blocks.withColumn("doc_ids", F.col("doc_ids").cast("array<string>")).join(starts, "part")
+    found = placed.mapInPandas(decode, "doc_id string, start long, n_tokens long, ids binary")
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))

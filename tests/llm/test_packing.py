@@ -60,7 +60,7 @@ def test_pieces_fill_places_without_gaps(spark):
     path = vocabulary_file("word_bpe_49k.json")
     rng = random.Random(1)
     texts = [None, "", "One  two\tthree", *[" ".join(rng.choice("abcdefg") for _ in range(rng.randrange(300))) for _ in range(80)]]
-    rows = [(i, t, "s", 1) for i, t in enumerate([*texts, *["the same"] * 30])] + [(None, "x y", "s", 1), (5, texts[5], "s", 1)]
+    rows = [(i, t, "s", 1) for i, t in enumerate([*texts, *["the same"] * 30])] + [(None, "x y", "s", 1), (2**60 + 1, "x y", "s", 1), (5, texts[5], "s", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, length string, sequence_id int")
     got = packing.pack_documents(docs, path, capacity=64, keep_ids=True).collect()
     tokenizer = Tokenizer.from_file(path)

@@ -21,7 +21,7 @@ def test_encoder_gives_the_tokenizers_ids():
 
 def test_sections_share_out_all_tokens(spark):
     path = vocabulary_file("byte_bpe_50k.json")
-    rows = [(i, t, "other") for i, t in enumerate(TEXTS)] + [(None, "a\nb", "other"), (4, TEXTS[4], "other")]
+    rows = [(i, t, "other") for i, t in enumerate(TEXTS)] + [(None, "a\nb", "other"), (2**60 + 1, "a\nb", "other"), (4, TEXTS[4], "other")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, section string")
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True

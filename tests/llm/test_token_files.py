@@ -50,7 +50,7 @@ def test_round_trip_in_id_order(spark, monkeypatch):
     path = vocabulary_file("byte_bpe_50k.json")
     rng = random.Random(6)
     texts = [None, "", "é\n\nü  x", *[" ".join(rng.choice(("the", "of", "zqx,", "9")) for _ in range(rng.randrange(200))) for _ in range(40)]]
-    rows = [(1000 - 7 * i, t, 1) for i, t in enumerate(texts)] + [(None, "no id", 1), (1000, None, 1)]
+    rows = [(1000 - 7 * i, t, 1) for i, t in enumerate(texts)] + [(None, "no id", 1), (1000, None, 1), (2**60 + 1, "large id", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, part int").repartition(5)
     folder = tempfile.mkdtemp(prefix="token-files-") + "/out"
     tf.write_token_files(docs, folder, path, 2)
