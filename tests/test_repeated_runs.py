@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.jobs import ingest, stores, streaming
 from shoplens.schema import USER_KEY
+from shoplens.sources import raw_csv
 from shoplens.sources.store import VersionedStore
 from shoplens.sources.tables import RAW_ROWS, read_table
 
@@ -33,6 +34,20 @@ def test_refresh_finds_nothing_stale_the_second_time(spark, sf0001, scratch):
     assert latest(first) == latest(again)
 
 
+def test_an_interrupted_load_is_completed(spark, sf0001, scratch):
+    """The run stopped with some events and quarantine rows written, and no report."""
+    whole = ingest.ingest_event_files(spark, sf0001, root=f"{scratch}/whole")
+    begun = f"{scratch}/begun"
+    raw_csv.append_events(whole.filter("line_no % 3 = 0"), f"{begun}/events")
+    quarantine = spark.read.parquet(f"{scratch}/whole/quarantine")
+    quarantine.filter("line_no % 2 = 0").write.parquet(f"{begun}/quarantine")
+    completed = ingest.ingest_event_files(spark, sf0001, root=begun)
+    assert sorted(map(str, completed.collect())) == sorted(map(str, whole.collect()))
+    for table in ("quarantine", "file_report"):
+        rows = [sorted(map(str, spark.read.parquet(f"{root}/{table}").collect())) for root in (begun, f"{scratch}/whole")]
+        assert rows[0] == rows[1]
+
+
 def test_loads_take_each_line_once(spark, sf0001, scratch):
     lines = read_table(spark, sf0001, RAW_ROWS).count()
     loaded = ingest.ingest_event_files(spark, sf0001, root=f"{scratch}/all").count()
