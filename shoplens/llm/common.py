@@ -15,14 +15,16 @@ from shoplens.session import run_folder
 WORD_GAP = r"[\x20\x09-\x0D]+"
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
+def staged(df: DataFrame, name: str, by: str | None = None) -> DataFrame:
     """Write ``df`` once to the shared working folder and read it back.
 
     Later steps then start from the written rows: nothing upstream is computed
-    twice, and a lost executor costs a re-read, not a recomputation.
+    twice, and a lost executor costs a re-read, not a recomputation. ``by`` names
+    the last column if later steps each read the rows of one of its values.
     """
     path = f"{run_folder(df.sparkSession, 'llm')}/{name}"
-    df.write.option("compression", "zstd").parquet(path)
+    rows = df.hint("rebalance", by) if by else df
+    rows.write.option("compression", "zstd").parquet(path, partitionBy=by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

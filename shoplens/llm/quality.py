@@ -22,7 +22,7 @@ SYMBOLS = "#*$%&|<>"
 GAPS = " \t\n\v\f\r"
 WINDOW = 5  # words in a repeated passage
 
-LANGUAGES = 500  # languages with bands of their own; rarer ones share one
+LEAST_TEXTS = 30  # distinct texts from which a language has a band of its own; rarer ones share one
 IQR_WIDTH = 2.5  # a band's reach beyond the quartiles of characters per token
 LEAST_WIDTH = 0.06  # its least reach from the median, as a share of it
 SHORT_TEXT = 1.5  # extra reach over the root of the token count: short texts vary more
@@ -85,7 +85,7 @@ def measures(text: Column, path: str) -> Column:
 def _bands(measured: DataFrame) -> DataFrame:
     """Median and quartiles per language, over distinct texts so that copies don't narrow them.
 
-    The band of all languages but the ``LANGUAGES`` most common ones has a null language.
+    The band of all languages with fewer than ``LEAST_TEXTS`` texts has a null language.
     """
     texts = measured.filter("m.n_tokens > 0").select("lang", "m.n_tokens", "m.chars_per_token", "m.byte_share", "m.entropy").distinct()
     usual = [
@@ -93,9 +93,9 @@ def _bands(measured: DataFrame) -> DataFrame:
         F.percentile_approx("byte_share", 0.5, 1000).alias("bytes"),
         F.percentile_approx("entropy", 0.5, 1000).alias("entropy"),
     ]
-    common = texts.groupBy("lang").agg(F.count("*").alias("n"), *usual).orderBy(F.desc("n"), "lang").limit(LANGUAGES)
+    common = texts.groupBy("lang").agg(F.count("*").alias("n"), *usual).filter(F.col("n") >= LEAST_TEXTS)
     common = staged(common.select("lang", F.struct("chars", "bytes", "entropy").alias("band")), "bands")
-    rare = texts.join(F.broadcast(common.select("lang")), "lang", "left_anti").agg(*usual)
+    rare = texts.join(common.select("lang"), "lang", "left_anti").agg(*usual)
     return common.unionByName(rare.select(F.lit(None).cast("string").alias("lang"), F.struct("chars", "bytes", "entropy").alias("band")))
 
 
@@ -105,7 +105,7 @@ def judged(docs: DataFrame, vocabulary: str) -> DataFrame:
     Returns ``row`` (the row as a struct), ``m`` (its measures), ``base_failed``
     (under ten words, or over a fifth of the words in repeated passages) and
     ``kept``. A null text counts as empty, and so fails; null languages share a
-    band, and so do all languages rarer than the ``LANGUAGES`` most common ones.
+    band, and so do all languages with fewer than ``LEAST_TEXTS`` distinct texts.
     Repeated rows each keep a row; an empty table gives an empty result.
     """
     measured = staged(
@@ -122,10 +122,10 @@ def judged(docs: DataFrame, vocabulary: str) -> DataFrame:
         & (F.col("m.entropy") >= ENTROPY_SHARE * F.least("band.entropy", F.log2(F.greatest("m.n_tokens", F.lit(1)))))
     )
     failed = (F.col("m.n_words") < 10) | (100 * F.col("m.n_repeat_words") > 20 * F.col("m.n_words"))
-    bands = staged(_bands(measured), "all-bands")  # at most LANGUAGES + 1 rows
+    bands = staged(_bands(measured), "all-bands")  # a row per language; small enough to broadcast unless labels run wild
     shared = bands.filter("lang IS NULL").select(F.col("band").alias("shared"))
     with_bands = (
-        measured.join(F.broadcast(bands.withColumnRenamed("band", "own")), "lang", "left")
+        measured.join(bands.withColumnRenamed("band", "own"), "lang", "left")
         .crossJoin(F.broadcast(shared))
         .withColumn("band", F.coalesce("own", "shared"))
     )

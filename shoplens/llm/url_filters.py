@@ -119,9 +119,14 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules: Sequence[Rule] = ())
     )
     keys = staged(both.groupBy("key").agg(F.max("listed").alias("listed")), "keys")
     slices = max(1, math.ceil(keys.filter("listed").count() / SLICE_KEYS))
+    own = F.lit(True)
+    if slices > 1:  # write both by slice, so that each slice reads only its own rows
+        of_key = F.pmod(F.xxhash64(F.lit("slice"), "key"), F.lit(slices)).cast("int")
+        keys, parts = (staged(rows.withColumn("_slice", of_key), "slices", by="_slice") for rows in (keys, parts))
     judged = None
     for i in range(slices):
-        own = F.pmod(F.xxhash64(F.lit("slice"), "key"), F.lit(slices)) == i if slices > 1 else F.lit(True)
+        if slices > 1:
+            own = F.col("_slice") == i
         part = parts.filter(own).withColumn("_listed", FilterCascade(keys.filter(own)).holds(F.col("key")))
         judged = part if judged is None else judged.unionByName(part)
     ruled = judged.withColumn("_ruled", longest_rule(F.col("host"), F.col("path"), rules))

@@ -46,8 +46,7 @@ def test_measures_and_verdicts(spark):
     assert quality.good_documents(docs.limit(0), path).count() == 0
 
 
-def test_rare_languages_share_a_band(spark, monkeypatch):
-    monkeypatch.setattr(quality, "LANGUAGES", 1)
+def test_rare_languages_share_a_band(spark):
     rng = random.Random(9)
     common = "the of and in that was for with his they this have from one had word but what some we can out other were all there".split()
     good = [" ".join(rng.choice(common) for _ in range(100)) for _ in range(60)]
