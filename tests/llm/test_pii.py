@@ -41,7 +41,8 @@ def test_patterns_match_plain_expressions():
         assert pii.plain_spans(text) == slow_spans(text), text
 
 
-# Sentences written by hand, none made from the training wordings; personal data in braces.
+# Sentences written by hand, personal data in braces. A few, the first four among
+# them, have a wording in common with the sentences that the trees learn from.
 SENTENCES = """
 Call for papers 2019-2021
 Send the form back or call 2019-10-12 or later
