@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 from collections import defaultdict
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from shoplens.jobs.behaviour import build_session_features
 from shoplens.jobs.recommendations import recommend_products
 from shoplens.operators import latest_per_key, number_rows
 from shoplens.plans import behaviour
+from shoplens.plans.recommend import top_unbought
 from shoplens.schema import EVENT_SCHEMA
 
 START = dt.datetime(2019, 10, 1)
@@ -130,3 +133,31 @@ def test_latest_per_key(spark):
     df = spark.createDataFrame([(1, 5, "a"), (1, 7, "b"), (2, 1, "c"), (1, 7, "d")], "k int, t int, v string")
     got = latest_per_key(df, ["k"], [F.desc("t"), F.asc("v")]).collect()
     assert sorted(tuple(r) for r in got) == [(1, 7, "b"), (2, 1, "c")]
+
+
+@pytest.mark.parametrize("slice_size", [7, 1000])
+def test_recommended_products_equal_comparing_all(spark, scratch, slice_size):
+    """Whole numbers make equal predictions likely: the smaller product number comes first."""
+    rng = random.Random(5)
+    users = {u: [float(rng.randint(-3, 3)) for _ in range(3)] for u in range(40)} | {40: [0.0, 0.0, 0.0]}
+    products = {p: [float(rng.randint(-3, 3)) for _ in range(3)] for p in range(60)}
+    bought = {u: set(rng.sample(range(60), rng.choice([0, 3, 30, 57]))) for u in users} | {39: set(range(60))}
+    factors = [spark.createDataFrame(list(x.items()), "id int, features array<float>") for x in (users, products)]
+    rated = spark.createDataFrame([(u, p, p in bought[u]) for u in users for p in products], "user bigint, product bigint, bought boolean")
+    model = SimpleNamespace(userFactors=factors[0], itemFactors=factors[1])
+    got = defaultdict(list)
+    for r in top_unbought(model, rated, scratch, 5, slice_size).orderBy("user", "rank").collect():
+        got[r.user].append((r.rank, r.product, r.score))
+    for u, vector in users.items():
+        scores = sorted((-sum(a * b for a, b in zip(vector, products[p])), p) for p in products if p not in bought[u])
+        assert got[u] == [(i, p, -s) for i, (s, p) in enumerate(scores[:5], 1)]
+
+
+def test_products_that_reach_no_list_are_not_compared(spark, scratch):
+    users = spark.createDataFrame([(u, [1.0, u / 100]) for u in range(100)], "id int, features array<float>")
+    products = spark.createDataFrame([(p, [1.0 / (p + 1), 0.0]) for p in range(2000)], "id int, features array<float>")
+    rated = spark.createDataFrame([(u, u % 10, True) for u in range(100)], "user bigint, product bigint, bought boolean")
+    lists = top_unbought(SimpleNamespace(userFactors=users, itemFactors=products), rated, scratch, 10, 100)
+    assert {r.user: r.products for r in lists.groupBy("user").agg(F.sort_array(F.collect_list("product")).alias("products")).collect()} == {
+        u: [p for p in range(11) if p != u % 10] for u in range(100)}
+    assert [name for name in os.listdir(scratch) if name.startswith("from-")] == ["from-0"]
