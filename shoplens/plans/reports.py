@@ -18,7 +18,7 @@ from shoplens.config import CART, DEFAULT_REPORTS, PURCHASE, VIEW, ReportConfig
 from shoplens.functions.rates import conversion_rate
 from shoplens.functions.time import event_day, event_hour
 from shoplens.operators.distributions import histogram
-from shoplens.operators.filters import is_type, known, of_type, price_range
+from shoplens.operators.filters import events_together, is_type, known, of_type, price_range
 from shoplens.operators.ranking import cap_rows, top_k
 from shoplens.schema import EVENT_COLUMNS
 from shoplens.session import side_by_side
@@ -255,7 +255,7 @@ def duplicate_event_audit(events: DataFrame) -> DataFrame:
     Rows are copies when equal in all nine columns, NULL equal to NULL;
     grouping by every column treats NULLs that way.
     """
-    copies = events.groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    copies = events_together(events).groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     per_day = copies.groupBy(event_day(F.col("event_time")).alias("event_date")).agg(
         F.sum("copies").cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),

@@ -3,10 +3,13 @@ no window over all rows, and results that do not depend on partitioning."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
-from shoplens.jobs import approximate, features, prediction, reports, stores
+from shoplens.jobs import approximate, features, ingest, prediction, reports, stores
 from shoplens.plans import products
+from shoplens.schema import EVENT_SCHEMA
 from shoplens.sources.tables import read_events
 
 PLAN_JOBS = [
@@ -60,6 +63,17 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
     assert "EqualTo(event_type,purchase)" in scan
 
 
+def test_copies_are_dealt_out_before_they_are_grouped(spark, scratch):
+    """No task groups a whole input split by every column, and equal rows still meet."""
+    rows = [(dt.datetime(2020, 1, 1 + i % 2), "view", i % 40, None, None, "b", (0.0, -0.0)[i // 40 % 2], i % 5, None) for i in range(200)]
+    spark.createDataFrame(rows, EVENT_SCHEMA).repartition(7).write.parquet(f"{scratch}/shop_events.parquet")
+    audit = reports.duplicate_event_audit(spark, scratch)
+    plan = physical_plan(audit)
+    assert "HashAggregate" not in plan[plan.rindex("Exchange hashpartitioning(event_time"):]
+    assert [tuple(r)[1:] for r in audit.collect()] == [(100, 20, 80, 20)] * 2
+    assert ingest.repair_reloaded_log(spark, scratch, f"{scratch}/clean").count() == 40
+
+
 def test_no_single_partition_window_over_events(spark, sf0001):
     """A window without a partition spec would gather all rows in one task,
     which shows as an ``Exchange SinglePartition`` below it."""
