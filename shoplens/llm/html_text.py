@@ -13,12 +13,13 @@ from __future__ import annotations
 import functools
 import json
 import re
-from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Iterator
 from html import unescape
+from math import isqrt
 from zlib import crc32
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from shoplens.llm.url_filters import url_host
 LEAST_PAGES = 8  # aligned pages of different content from which a block can be called constant
 CONSTANT_SHARE = 0.9  # of them that say the same
 DEEPEST = 150  # nested elements; what lies deeper counts as part of the element at this depth
-CELLS = 250_000  # pairs of siblings compared in one table; beyond it only those between equal ones
+CELLS = 250_000  # pairs of siblings looked at one by one; more are weighed by kind, with the same result
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*'|["'])*+)>|<[!?/][^>]*>?|[^<]++|<""", re.S
@@ -172,35 +173,96 @@ def _reference(text: str) -> list:
     return json.loads(text)
 
 
-def _spans(theirs: list, ours: list[Node]) -> Iterator[tuple[range, range]]:
-    """Parts of two long rows of siblings that have to be compared with each other.
+def _texts(tree: int | list) -> set[int]:
+    """Hashes of all text runs in a compact tree."""
+    return {tree} if isinstance(tree, int) else set().union(*map(_texts, tree[1]))
 
-    Siblings that are equal, and occur once in either row, are paired first: the
-    longest series of them in the same order. What is left lies between these.
+
+def _only(tree: int | list, texts: set[int], other: int) -> int | list:
+    """The tree with ``other`` in place of all text runs but ``texts``."""
+    if isinstance(tree, int):
+        return tree if tree in texts else other
+    return [tree[0], [_only(kid, texts, other) for kid in tree[1]]]
+
+
+def _weight(theirs: int | list, ours: int | list) -> int:
+    """The number of matched nodes of two compact trees, equal texts counting twice."""
+    if isinstance(theirs, int) or isinstance(ours, int):
+        return 1 + (theirs == ours) if isinstance(theirs, int) and isinstance(ours, int) else 0
+    if theirs[0] != ours[0]:
+        return 0
+    rows, columns = theirs[1], ours[1]
+    if len(rows) * len(columns) > CELLS:
+        return 1 + _best_pairs_of_long_rows(rows, columns)[0]
+    return 1 + _best_pairs(len(rows), len(columns), lambda i, j: (_weight(rows[i], columns[j]), []))[0]
+
+
+def _best_pairs_of_long_rows(theirs: list, ours: list) -> tuple[int, list[tuple[int, int]]]:
+    """What ``_best_pairs`` finds, for rows with too many pairs to look at one by one.
+
+    Most siblings differ only in texts that they don't share, so pairs are weighed
+    once per kind of sibling; those with a common text are weighed by themselves,
+    unless it is so frequent that it makes a kind. The table is filled by whole
+    rows, of which a few are kept; the others are made again on the way back.
     """
-    if len(theirs) * len(ours) <= CELLS:
-        yield range(len(theirs)), range(len(ours))
-        return
-    marks = [str(kid) for kid in theirs], [str(crc32(k.text.encode()) if k.tag == "#" else _compact(k)) for k in ours]
-    once = [{mark for mark, n in Counter(side).items() if n == 1} for side in marks]
-    place = {mark: i for i, mark in enumerate(marks[0]) if mark in once[0]}
-    equal = [(place[mark], j) for j, mark in enumerate(marks[1]) if mark in once[1] and mark in place]
-    ends: list[int] = []  # patience sorting: the lowest end of a rising series of each length
-    links: list[tuple] = []
-    for i, j in equal:
-        length = bisect_left(ends, i)
-        link = ((i, j), links[length - 1] if length else None)
-        ends[length:length + 1], links[length:length + 1] = [i], [link]
-    series, link = [(len(theirs), len(ours))], links[-1] if links else None
-    while link:
-        series.append(link[0])
-        link = link[1]
-    i = j = 0
-    for next_i, next_j in reversed(series):
-        yield range(i, next_i), range(j, next_j)
-        if next_i < len(theirs):
-            yield range(next_i, next_i + 1), range(next_j, next_j + 1)
-        i, j = next_i + 1, next_j + 1
+    texts = [[_texts(kid) for kid in side] for side in (theirs, ours)]
+    counts = [Counter(text for found in side for text in found) for side in texts]
+    common = counts[0].keys() & counts[1].keys()
+    frequent = {text for text in common if counts[0][text] * counts[1][text] > len(theirs) + len(ours)}
+    kinds: list[dict[str, int]] = [{}, {}]
+    samples: list[list] = [[], []]
+    kind_of: list[list[int]] = [[], []]
+    for side, kids in enumerate((theirs, ours)):
+        for kid in kids:
+            plain = _only(kid, frequent, -1 - side)
+            number = kinds[side].setdefault(str(plain), len(samples[side]))
+            if number == len(samples[side]):
+                samples[side].append(plain)
+            kind_of[side].append(number)
+    columns = np.array(kind_of[1])
+    places: dict[int, list[int]] = {text: [] for text in common - frequent}
+    for j, found in enumerate(texts[1]):
+        for text in found & places.keys():
+            places[text].append(j)
+
+    @functools.cache
+    def by_kind(kind: int) -> np.ndarray:
+        return np.array([_weight(samples[0][kind], sample) for sample in samples[1]])
+
+    @functools.cache
+    def with_common_text(i: int) -> tuple[list[int], list[int]]:
+        found = sorted({j for text in texts[0][i] & places.keys() for j in places[text]})
+        return found, [_weight(theirs[i], ours[j]) for j in found]
+
+    def following(above: np.ndarray, i: int) -> np.ndarray:
+        weights = by_kind(kind_of[0][i])[columns]
+        found, own = with_common_text(i)
+        weights[found] = own
+        now = above.copy()
+        np.maximum(above[1:], above[:-1] + weights, out=now[1:])
+        return np.maximum.accumulate(now)
+
+    every = isqrt(len(theirs)) + 1
+    row, kept = np.zeros(len(ours) + 1, int), []
+    for i in range(len(theirs)):
+        if i % every == 0:
+            kept.append(row)
+        row = following(row, i)
+    total, chosen, j = int(row[-1]), [], len(ours)
+    for part in reversed(range(len(kept))):
+        best = [kept[part]]
+        for i in range(part * every, min((part + 1) * every, len(theirs))):
+            best.append(following(best[-1], i))
+        i = len(best) - 1
+        while i and j:
+            if best[i][j] == best[i - 1][j]:
+                i -= 1
+            elif best[i][j] == best[i][j - 1]:
+                j -= 1
+            else:
+                i, j = i - 1, j - 1
+                chosen.append((part * every + i, j))
+    return total, chosen
 
 
 def match(tree: list, node: Node, first: int = 0) -> tuple[int, list[tuple[Node, int, bool]]]:
@@ -227,33 +289,25 @@ def match(tree: list, node: Node, first: int = 0) -> tuple[int, list[tuple[Node,
         equal = hashes[j] == kid
         return 1 + equal, [(own, starts[i], equal)]
 
-    total, matched = 1, []
-    for rows, columns in _spans(theirs, ours):
-        weight, found = _best_pairs(rows, columns, pair)
-        total += weight
-        matched += found
-    return total, matched
-
+    if len(theirs) * len(ours) > CELLS:
+        weight, chosen = _best_pairs_of_long_rows(theirs, [crc if crc is not None else _compact(k) for crc, k in zip(hashes, ours)])
+        return 1 + weight, [run for i, j in chosen for run in pair(i, j)[1]]
+    weight, matched = _best_pairs(len(theirs), len(ours), pair)
+    return 1 + weight, matched
 
-def _best_pairs(rows: range, columns: range, pair: Callable[[int, int], tuple[int, list]]) -> tuple[int, list]:
-    """The pairing in order with the most matched nodes.
 
-    Where two parts without any common block are too long for a table, their
-    siblings are paired one by one.
-    """
-    if len(rows) * len(columns) > CELLS:
-        pairs = [pair(i, j) for i, j in zip(rows, columns)]
-        return sum(weight for weight, _ in pairs), [run for _, found in pairs for run in found]
-    best = [[0] * (len(columns) + 1) for _ in range(len(rows) + 1)]
+def _best_pairs(rows: int, columns: int, pair: Callable[[int, int], tuple[int, list]]) -> tuple[int, list]:
+    """The pairing of two rows of siblings, in order, with the most matched nodes."""
+    best = [[0] * (columns + 1) for _ in range(rows + 1)]
     pairs = {}
-    for i, row in enumerate(rows, 1):
+    for i in range(1, rows + 1):
         above, now = best[i - 1], best[i]
-        for j, column in enumerate(columns, 1):
-            found = pair(row, column)
+        for j in range(1, columns + 1):
+            found = pair(i - 1, j - 1)
             if found[0]:
                 pairs[i, j] = found[1]
             now[j] = max(above[j], now[j - 1], above[j - 1] + found[0] if found[0] else 0)
-    matched, i, j = [], len(rows), len(columns)
+    matched, i, j = [], rows, columns
     while i and j:
         if best[i][j] == best[i - 1][j]:
             i -= 1

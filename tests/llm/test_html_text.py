@@ -85,7 +85,7 @@ def most_matched(tree: list, node) -> int:
 
 @pytest.mark.parametrize("cells", [html_text.CELLS, 4])
 def test_matching_equals_trying_every_pairing(monkeypatch, cells):
-    """With tiny tables, equal blocks are paired first: never more than the best, all equal ones in order."""
+    """However many siblings are looked at one by one."""
     monkeypatch.setattr(html_text, "CELLS", cells)
     rng = random.Random(4)
 
@@ -96,7 +96,26 @@ def test_matching_equals_trying_every_pairing(monkeypatch, cells):
     for _ in range(60):
         tree, other = html_text._compact(html_text.parse(page(1))), html_text.parse(page(1))
         found, best = html_text.match(tree, other)[0], most_matched(tree, other)
-        assert found == best if cells > 4 else found <= best
+        assert found == best
+
+
+def test_long_rows_of_siblings_are_matched_like_short_ones(monkeypatch):
+    """The same text runs are paired, whatever number of siblings counts as long."""
+    rng = random.Random(6)
+
+    def page(n: int) -> str:
+        kinds = ["<p>{}</p>", "<div><p>{}</p><p>Reply</p></div>", "{}<hr>", "<div>{}<ul><li>{}<li>Share</ul></div>"]
+        return "".join(rng.choice(kinds).replace("{}", f"Text {rng.randrange(30)}") for _ in range(n))
+
+    for _ in range(30):
+        tree, other = html_text._compact(html_text.parse(page(rng.randint(5, 40)))), page(rng.randint(5, 40))
+        found = []
+        for cells in (html_text.CELLS, 30, 0):
+            with monkeypatch.context() as patch:
+                patch.setattr(html_text, "CELLS", cells)
+                size, runs = html_text.match(tree, html_text.parse(other))
+                found.append((size, sorted((number, run.text, equal) for run, number, equal in runs)))
+        assert found[0] == found[1] == found[2]
 
 
 def test_deep_and_long_pages(spark):
